@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -11,17 +13,57 @@ def create_layers(spark: SparkSession, names=("staging", "dw")) -> None:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name}")
 
 
-def rebuild_table(df: DataFrame, table: str, mode: str = "overwrite") -> DataFrame:
-    """Full refresh: replace the table's contents with ``df``, then read it back."""
-    df.write.mode(mode).format("parquet").saveAsTable(table)
-    return df.sparkSession.table(table)
+def namespace_location(spark: SparkSession, namespace: str) -> str:
+    """The storage folder of a namespace, from the catalog."""
+    for row in spark.sql(f"DESCRIBE NAMESPACE {namespace}").collect():
+        if (row[0] or "").strip().lower() == "location":
+            return row[1].rstrip("/")
+    raise ValueError(f"namespace {namespace} has no location")
+
+
+def _version_path(spark: SparkSession, table: str) -> str:
+    namespace, name = table.split(".", 1)
+    return f"{namespace_location(spark, namespace)}/{name}/v-{uuid.uuid4().hex[:16]}"
+
+
+def _point_table(spark: SparkSession, table: str, path: str) -> None:
+    """Make ``table`` read the Parquet files at ``path`` (a catalog-only change)."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {table}")
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+
+
+def publish_tables(spark: SparkSession, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write several tables, then switch them all to the new data together.
+
+    Each run writes every table to a fresh version folder first; only after
+    all writes succeed are the catalog entries pointed at the new folders, a
+    metadata-only step. A run stopped before the switch leaves the published
+    tables untouched, and a rerun publishes a complete, consistent set.
+    Earlier version folders are left in place for a retention job.
+    """
+    paths = {}
+    for table, df in frames.items():
+        path = _version_path(spark, table)
+        df.write.mode("errorifexists").parquet(path)
+        paths[table] = path
+    for table, path in paths.items():
+        _point_table(spark, table, path)
+    return {table: spark.table(table) for table in frames}
+
+
+def rebuild_table(df: DataFrame, table: str) -> DataFrame:
+    """Full refresh of one table: write a new version, then switch to it; returns the table."""
+    return publish_tables(df.sparkSession, {table: df})[table]
 
 
 def describe_object(spark: SparkSession, name: str, kind: str, text: str) -> None:
     """Attach a description to a schema or table in the catalog."""
     quoted = text.replace("'", "\\'")
     if kind == "schema":
-        spark.sql(f"ALTER NAMESPACE {name} SET PROPERTIES ('comment' = '{quoted}')")
+        spark.sql(f"COMMENT ON NAMESPACE {name} IS '{quoted}'")
     else:
         spark.sql(f"COMMENT ON TABLE {name} IS '{quoted}'")
 
