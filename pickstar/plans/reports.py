@@ -37,11 +37,14 @@ KPI_SLOWEST_LOCATIONS_SQL = (
     "ORDER BY avg_duration_sec DESC NULLS LAST, location, location_row, location_id LIMIT 15")
 
 
-def _hotspots_sql(n: int, mean_name: str) -> str:
+def hotspots_sql(n: int, mean_name: str, fact: str = "pick_fact", location: str = "location_dim",
+                 with_clause: bool = True) -> str:
+    """SQL of the hotspot report over a fact and a location table."""
+    lead = "WITH" if with_clause else ","
     return f"""
-WITH j AS (
+{lead} j AS (
   SELECT l.location_row, l.location_id, f.duration_sec
-  FROM pick_fact f JOIN location_dim l ON f.location_key = l.location_key
+  FROM {fact} f JOIN {location} l ON f.location_key = l.location_key
   WHERE l.location_row IS NOT NULL
 ), row_avg AS (
   SELECT location_row, {_mean()} AS avg_row_duration_sec FROM j GROUP BY location_row
@@ -59,8 +62,8 @@ FROM ranked WHERE rn <= {n}
 """
 
 
-KPI_ROW_HOTSPOTS_SQL = _hotspots_sql(5, "avg_duration_sec")
-KPI_ROW_HOTSPOTS_VIEW_SQL = _hotspots_sql(3, "avg_location_duration_sec")
+KPI_ROW_HOTSPOTS_SQL = hotspots_sql(5, "avg_duration_sec")
+KPI_ROW_HOTSPOTS_VIEW_SQL = hotspots_sql(3, "avg_location_duration_sec")
 _CATEGORY = ("CASE WHEN volume < 0.01 THEN 'Low' WHEN volume < 0.05 THEN 'Medium' ELSE 'High' END")
 KPI_VOLUME_CATEGORY_SQL = f"SELECT {_CATEGORY} AS volume_category, {_STATS} FROM pick_fact GROUP BY 1"
 KPI_VOLUME_BUCKETS_SQL = (

@@ -97,6 +97,19 @@ WHERE p_start IS NULL OR p_finish IS NULL OR date_diff('microsecond', p_start, p
 PROFILE_RAW_COLUMNS_SQL = "SELECT column_name, 'string' AS data_type, non_null FROM (UNPIVOT (SELECT " + ", ".join(
     f"count({c}) AS {c}" for c in RAW_COLUMNS) + " FROM pick_log) ON COLUMNS(*) INTO NAME column_name VALUE non_null)"
 
+_PARSED_COLUMNS = {
+    "volume": "p_volume", "wm_vsola": "p_qty", "calday": "p_calday", "start_time": "p_start",
+    "finish_time": "p_finish",
+    "calmonth": "CASE WHEN regexp_full_match(calmonth, '[0-9]{4}-[0-9]{2}') THEN TRY_CAST(calmonth || '-01' AS DATE) END",
+    "calyear": "CASE WHEN regexp_full_match(calyear, '[0-9]{4}') THEN TRY_CAST(calyear || '-01-01' AS DATE) END",
+}
+TOP_NULL_COLUMNS_SQL = STAGED_ROWS_SQL + "SELECT column_name, null_count FROM (UNPIVOT (SELECT " + ", ".join(
+    [f"count_if(({_PARSED_COLUMNS.get(c, c)}) IS NULL) AS {c}" for c in RAW_COLUMNS]
+    + ["count_if(p_start IS NULL OR p_finish IS NULL) AS duration_sec"]
+) + " FROM parsed) ON COLUMNS(*) INTO NAME column_name VALUE null_count) ORDER BY null_count DESC, column_name LIMIT 10"
+
+CLEAN_EXPORT_ROUNDTRIP_SQL = STAGE_PICKING_LOG_SQL
+
 FIND_REPEATED_LOG_ROWS_SQL = "SELECT " + ", ".join(RAW_COLUMNS) + ", count(*) AS copies FROM pick_log GROUP BY ALL HAVING count(*) > 1"
 
 VALIDATE_LOCATION_CODES_SQL = r"""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pickstar.operators import audits, star
 from pickstar.operators.keys import dense_index, maybe_broadcast
-from pickstar.plans.staging import raw_log, run_staging, staged_rows
+from pickstar.plans.reports import hotspots_sql
+from pickstar.plans.staging import STAGED_ROWS_SQL, raw_log, run_staging, staged_rows
 from pickstar.schemas import (
     DIM_DATE_TABLE,
     DIM_LOCATION_TABLE,
@@ -66,6 +67,58 @@ FROM ranked WHERE rn <= {n}
 """
 
 
+_HOTSPOTS_FROM_BUILT = hotspots_sql(5, "avg_duration_sec", fact="pick_fact_built", location="dim_location",
+                                    with_clause=False)
+
+# The star as the build job numbers it, from the staged rows of ``pick_log``.
+STAR_SQL = """
+, dim_date AS (
+  SELECT full_date, CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month,
+         CAST(weekofyear(full_date) AS INTEGER) AS week_number, dayname(full_date) AS weekday_name,
+         dayname(full_date) IN ('Saturday', 'Sunday') AS is_weekend,
+         CAST(row_number() OVER (ORDER BY full_date) AS INTEGER) AS date_key
+  FROM (SELECT DISTINCT date AS full_date FROM staged WHERE date IS NOT NULL)
+), dim_picker AS (
+  SELECT picker, CAST(row_number() OVER (ORDER BY picker) AS INTEGER) AS picker_key
+  FROM (SELECT DISTINCT picker FROM staged WHERE picker IS NOT NULL)
+), dim_location AS (
+  SELECT location, location_row, location_id,
+         CAST(row_number() OVER (ORDER BY location, location_row, location_id) AS INTEGER) AS location_key
+  FROM (SELECT DISTINCT location, location_row, location_id FROM staged WHERE location IS NOT NULL)
+), fact0 AS (
+  SELECT p.picker_key, l.location_key, d.date_key, s.duration_sec, s.volume, s.wm_vsola, s.start_time,
+         s.finish_time, s.product_id, s.collli_id
+  FROM staged s JOIN dim_picker p ON s.picker = p.picker JOIN dim_location l ON s.location = l.location
+  JOIN dim_date d ON s.date = d.full_date
+), fact AS (
+  SELECT CAST(row_number() OVER (ORDER BY picker_key NULLS LAST, location_key NULLS LAST, date_key NULLS LAST,
+         duration_sec NULLS LAST, volume NULLS LAST, wm_vsola NULLS LAST, start_time NULLS LAST,
+         finish_time NULLS LAST, product_id NULLS LAST, collli_id NULLS LAST) AS BIGINT) AS picking_id, *
+  FROM fact0
+)
+"""
+
+BUILD_DIM_DATE_SQL = STAGED_ROWS_SQL + STAR_SQL + "SELECT * FROM dim_date"
+BUILD_DIM_PICKER_SQL = STAGED_ROWS_SQL + STAR_SQL + "SELECT * FROM dim_picker"
+BUILD_DIM_LOCATION_SQL = STAGED_ROWS_SQL + STAR_SQL + "SELECT * FROM dim_location"
+BUILD_WAREHOUSE_STAR_SQL = STAGED_ROWS_SQL + STAR_SQL + """
+SELECT f.picking_id, p.picker, l.location, d.full_date, f.duration_sec, f.volume, f.wm_vsola, f.start_time,
+       f.finish_time, f.product_id, f.collli_id
+FROM fact f JOIN dim_picker p ON f.picker_key = p.picker_key JOIN dim_location l ON f.location_key = l.location_key
+JOIN dim_date d ON f.date_key = d.date_key
+"""
+ROW_HOTSPOTS_END_TO_END_SQL = (STAGED_ROWS_SQL + STAR_SQL + ", pick_fact_built AS (SELECT * FROM fact)"
+                               + _HOTSPOTS_FROM_BUILT)
+REFRESH_WAREHOUSE_SQL = STAGED_ROWS_SQL + STAR_SQL + """
+SELECT 'staging.clean_picking_data' AS table_name, count(*) AS row_count FROM staged
+UNION ALL SELECT 'dw.dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'dw.dim_picker', count(*) FROM dim_picker
+UNION ALL SELECT 'dw.dim_location', count(*) FROM dim_location
+UNION ALL SELECT 'dw.fact_picking', count(*) FROM fact
+"""
+LAYOUT_FACT_TABLE_SQL = "SELECT " + ", ".join(FACT_COLUMNS) + " FROM pick_fact"
+
+
 class IntegrityError(RuntimeError):
     """The star breaks a key, uniqueness, not-null or reference rule."""
 
