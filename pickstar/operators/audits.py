@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from pickstar.functions.calendar import iso_week, is_weekend, weekday_name
 from pickstar.functions.parsing import location_part
-from pickstar.operators.keys import maybe_broadcast
 
 # Fact foreign keys and the dimension each points to.
 FOREIGN_KEYS = (("date_key", "date_dim"), ("picker_key", "picker_dim"), ("location_key", "location_dim"))
@@ -55,7 +54,8 @@ def audit_not_null(df: DataFrame, cols) -> DataFrame:
 
 
 def _dim_keys(dim: DataFrame, key: str) -> DataFrame:
-    return maybe_broadcast(dim.select(key).where(F.col(key).isNotNull()).distinct())
+    # Distinct keys only; Spark broadcasts them when its size check allows.
+    return dim.select(key).where(F.col(key).isNotNull()).distinct()
 
 
 def audit_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame], keys=FOREIGN_KEYS) -> DataFrame:

@@ -29,7 +29,6 @@ from pickstar.functions.parsing import (
     parse_timestamp,
     parse_year,
 )
-from pickstar.operators.keys import maybe_broadcast
 from pickstar.operators.quantiles import exact_median, value_histogram
 from pickstar.schemas import DROPPED_COLUMNS, STAGING_SCHEMA
 
@@ -106,13 +105,15 @@ def impute_group_median(df: DataFrame, col: str = "volume", by: str = "product_i
                         medians: DataFrame | None = None) -> DataFrame:
     """Fill NULLs with the group's exact median; a NULL group key blanks the value.
 
-    The median table has one row per product; it is materialized, counted and
-    broadcast when small, and otherwise joined by a shuffle on the product.
+    The median table has one row per product. AQE measures it when its
+    aggregation finishes and broadcasts it if it is under the broadcast
+    threshold; otherwise the join shuffles on the product and AQE splits the
+    hot product's partition across tasks.
     """
     if medians is None:
         medians = volume_medians(df, col, by)
-    medians = medians.select(by, F.col("median_volume").alias("_median")).checkpoint(eager=True)
-    joined = df.join(maybe_broadcast(medians), by, "left")
+    medians = medians.select(by, F.col("median_volume").alias("_median"))
+    joined = df.join(medians, by, "left")
     filled = F.when(F.col(by).isNull(), F.lit(None)).otherwise(F.coalesce(F.col(col), F.col("_median")))
     return joined.withColumn(col, filled.cast(STAGING_SCHEMA[col].dataType)).drop("_median")
 

@@ -4,8 +4,8 @@ Every report shares one measure pair: ``avg_duration_sec``, the exact mean of
 whole seconds rounded half away from zero to two places, and ``tasks``, the
 joined row count. A fact row counts once per matching dimension row, so a key
 stored twice in a dimension counts its tasks twice, and NULL or unknown keys
-drop out, as with a SQL inner join. Dimensions are broadcast after a size
-check; the fact is aggregated partially on the map side before any shuffle,
+drop out, as with a SQL inner join. Dimensions are broadcast when Spark's size
+check allows (the planner's estimate, then AQE's measured size); the fact is aggregated partially on the map side before any shuffle,
 so a hot key costs one partial row per partition.
 """
 
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickstar.functions.stats import duration_stats, mean_from_parts, rounded_mean
-from pickstar.operators.keys import maybe_broadcast
 
 AVG = "avg_duration_sec"
 
@@ -26,7 +25,11 @@ VOLUME_BOUNDS = (Decimal("0.01"), Decimal("0.05"))
 
 
 def _dim(dim: DataFrame, *cols: str) -> DataFrame:
-    return maybe_broadcast(dim.select(*cols))
+    # Only the join key and the reported attributes leave the scan. Spark
+    # broadcasts the dimension when its estimated size is under
+    # spark.sql.autoBroadcastJoinThreshold, and AQE re-checks the measured
+    # size at run time; a larger dimension is joined by shuffle instead.
+    return dim.select(*cols)
 
 
 def with_dates(fact: DataFrame, date_dim: DataFrame, *cols: str) -> DataFrame:
@@ -126,6 +129,11 @@ def kpi_row_hotspots(fact: DataFrame, location_dim: DataFrame, n: int = 5, min_t
     rounded means. Rows with a NULL row number are left out.
     """
     joined = with_locations(fact, location_dim, "location_row", "location_id")
+    return hotspots_from_rows(joined, n=n, min_tasks=min_tasks, mean_name=mean_name)
+
+
+def hotspots_from_rows(joined: DataFrame, n: int = 5, min_tasks: int = 50, mean_name: str = AVG) -> DataFrame:
+    """The hotspot report over task rows that already carry ``location_row`` and ``location_id``."""
     slots = (joined.where(F.col("location_row").isNotNull())
              .groupBy("location_row", "location_id")
              .agg(F.sum("duration_sec").alias("_sum"), F.count("duration_sec").alias("_cnt"),

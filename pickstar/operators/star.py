@@ -94,3 +94,16 @@ def merge_dimension(existing: DataFrame, incoming: DataFrame, natural: str, key:
 def resolve_smallest_key(dim: DataFrame, natural: str, key: str) -> DataFrame:
     """One key per natural value: the smallest, for values stored under several keys."""
     return dim.groupBy(natural).agg(F.min(key).alias(key))
+
+
+def fact_rows_by_natural_keys(staging: DataFrame) -> DataFrame:
+    """The staged rows the fact keeps, with their natural keys instead of surrogate keys.
+
+    The dimensions are built from these same staged rows, so every non-NULL
+    picker, location and date of a staged row has exactly one dimension row,
+    and the fact's three inner joins keep exactly the rows where all three
+    are present. Reports that group by natural attributes can therefore read
+    the star's rows without numbering or joining anything.
+    """
+    return staging.where(F.col("picker").isNotNull() & F.col("location").isNotNull()
+                         & F.col("date").isNotNull())

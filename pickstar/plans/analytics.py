@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickstar.operators import effects, graph, model, outliers, quantiles, sampling
-from pickstar.operators.keys import maybe_broadcast
 from pickstar.operators.kpis import with_dates, with_locations, with_pickers
 from pickstar.sources.tables import read_table
 
@@ -101,8 +100,7 @@ def predict_pick_duration(spark: SparkSession, data_dir: str) -> DataFrame:
                                                     F.first("location_row").alias("location_row"),
                                                     F.first("location_id").alias("location_id"))
                    .where(F.col("_n") == 1).drop("_n"))
-    day = maybe_broadcast(dates.select("date_key", "full_date"))
-    tasks = fact.join(day, "date_key").join(maybe_broadcast(unique_locs), "location_key")
+    tasks = fact.join(dates.select("date_key", "full_date"), "date_key").join(unique_locs, "location_key")
     train = tasks.where(F.col("full_date") < F.lit(PREDICTION_START))
     score = tasks.where(F.col("full_date") >= F.lit(PREDICTION_START))
     return model.fit_and_predict(train, score)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickstar.operators import audits, star
-from pickstar.operators.keys import dense_index, maybe_broadcast
+from pickstar.operators.keys import dense_index
 from pickstar.plans.reports import hotspots_sql
 from pickstar.plans.staging import STAGED_ROWS_SQL, raw_log, run_staging, staged_rows
 from pickstar.schemas import (
@@ -159,9 +159,9 @@ def check_star(tables: dict[str, DataFrame]) -> dict[str, int]:
 def fact_with_names(fact: DataFrame, dim_date: DataFrame, dim_picker: DataFrame,
                     dim_location: DataFrame) -> DataFrame:
     """The fact joined back to picker, location and date."""
-    return (fact.join(maybe_broadcast(dim_picker.select("picker_key", "picker")), "picker_key")
-            .join(maybe_broadcast(dim_location.select("location_key", "location")), "location_key")
-            .join(maybe_broadcast(dim_date.select("date_key", "full_date")), "date_key")
+    return (fact.join(dim_picker.select("picker_key", "picker"), "picker_key")
+            .join(dim_location.select("location_key", "location"), "location_key")
+            .join(dim_date.select("date_key", "full_date"), "date_key")
             .select("picking_id", "picker", "location", "full_date", "duration_sec", "volume", "wm_vsola",
                     "start_time", "finish_time", "product_id", "collli_id"))
 
@@ -250,9 +250,8 @@ def kpi_row_hotspots_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_hotspots_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship run: raw log to staging to star to the five slowest slots per row."""
-    from pickstar.operators.kpis import kpi_row_hotspots
-    tables = build_star(staged_rows(spark, data_dir))
-    return kpi_row_hotspots(tables[FACT_TABLE], tables[DIM_LOCATION_TABLE])
+    from pickstar.operators.kpis import hotspots_from_rows
+    return hotspots_from_rows(star.fact_rows_by_natural_keys(staged_rows(spark, data_dir)))
 
 
 def layout_fact(fact: DataFrame, path: str, keys=("date_key", "picker_key", "location_key"),
@@ -297,10 +296,9 @@ def merge_location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_fact_rows(fact: DataFrame, staged: DataFrame, pickers: DataFrame, locations: DataFrame,
                   dates: DataFrame) -> DataFrame:
     """Fact rows for staged tasks with a picker, keys resolved, ids above the old maximum."""
-    pick = maybe_broadcast(star.resolve_smallest_key(pickers, "picker", "picker_key"))
-    loc = maybe_broadcast(star.resolve_smallest_key(locations, "location", "location_key"))
-    day = maybe_broadcast(star.resolve_smallest_key(dates.withColumnRenamed("full_date", "date"),
-                                                    "date", "date_key"))
+    pick = star.resolve_smallest_key(pickers, "picker", "picker_key")
+    loc = star.resolve_smallest_key(locations, "location", "location_key")
+    day = star.resolve_smallest_key(dates.withColumnRenamed("full_date", "date"), "date", "date_key")
     rows = (staged.where(F.col("picker").isNotNull())
             .join(pick, "picker", "left").join(loc, "location", "left").join(day, "date", "left")
             .select(*[c for c in FACT_COLUMNS if c != "picking_id"]))
