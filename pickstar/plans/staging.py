@@ -109,6 +109,39 @@ TOP_NULL_COLUMNS_SQL = STAGED_ROWS_SQL + "SELECT column_name, null_count FROM (U
 ) + " FROM parsed) ON COLUMNS(*) INTO NAME column_name VALUE null_count) ORDER BY null_count DESC, column_name LIMIT 10"
 
 CLEAN_EXPORT_ROUNDTRIP_SQL = STAGE_PICKING_LOG_SQL
+STREAM_STAGE_PICKING_LOG_SQL = STAGE_PICKING_LOG_SQL
+LOAD_STAGING_DATABASE_SQL = STAGE_PICKING_LOG_SQL
+
+STREAM_DAILY_STATS_SQL = STAGED_ROWS_SQL + """
+SELECT date, count(*) AS tasks,
+       CAST(((200 * sum(duration_sec) + count(duration_sec)) // (2 * count(duration_sec))) / 100.0 AS DECIMAL(18,2))
+         AS avg_duration_sec
+FROM staged GROUP BY date
+"""
+
+STREAM_HOURLY_ROW_LOAD_SQL = STAGED_ROWS_SQL + """
+SELECT location_row, date_trunc('hour', start_time) AS window_start, count(*) AS tasks,
+       CAST(((200 * sum(duration_sec) + count(duration_sec)) // (2 * count(duration_sec))) / 100.0 AS DECIMAL(18,2))
+         AS avg_duration_sec
+FROM staged GROUP BY 1, 2
+"""
+
+STREAM_PICKER_SESSIONS_SQL = STAGED_ROWS_SQL + """
+, ordered AS (
+  SELECT picker, start_time, finish_time, duration_sec,
+         CASE WHEN lag(start_time) OVER (PARTITION BY picker ORDER BY start_time) IS NULL
+                OR start_time >= lag(start_time) OVER (PARTITION BY picker ORDER BY start_time) + INTERVAL 30 MINUTE
+              THEN 1 ELSE 0 END AS is_new
+  FROM staged WHERE picker IS NOT NULL
+), numbered AS (
+  SELECT *, sum(is_new) OVER (PARTITION BY picker ORDER BY start_time, is_new DESC
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM ordered
+)
+SELECT picker, min(start_time) AS session_start, max(finish_time) AS session_end, count(*) AS tasks,
+       CAST(sum(duration_sec) AS BIGINT) AS busy_sec
+FROM numbered GROUP BY picker, session_no
+"""
 
 FIND_REPEATED_LOG_ROWS_SQL = "SELECT " + ", ".join(RAW_COLUMNS) + ", count(*) AS copies FROM pick_log GROUP BY ALL HAVING count(*) > 1"
 
