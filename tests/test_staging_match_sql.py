@@ -31,10 +31,6 @@ def _sql(name):
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
 def test_matches_sql(spark, data_root, folder, module, name):
     data_dir = f"{data_root}/{folder}"
-    if folder == "odd" and name in ("stage_picking_log", "clean_export_roundtrip", "build_dim_location",
-                                    "build_dim_date", "build_dim_picker", "build_warehouse_star",
-                                    "row_hotspots_end_to_end", "refresh_warehouse"):
-        pytest.skip("the odd tables hold location codes that stop strict staging")
     assert_same(getattr(module, name)(spark, data_dir), duck(data_dir), _sql(name))
 
 
