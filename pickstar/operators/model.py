@@ -1,58 +1,54 @@
-"""Learning task duration from location, picker, time and volume.
-
-The model is a gradient-boosted tree ensemble from Spark ML trained with
-absolute loss, so it aims at the median duration and long forgotten-scan
-tasks do not drag it. Slot, row and picker enter as target encodings: the
-median training duration of each slot, row and picker, computed with
-mergeable sketches and joined back as small tables. Unseen levels fall back
-to the overall median, so every task gets a prediction.
+"""Robust additive model of task duration: row median plus a picker adjustment.
+
+Durations are skewed by forgotten scans that last hours, so the model aims at
+the median rather than the mean. It is fitted in two grouped passes, like one
+sweep of a median polish:
+
+1. ``row_median``: median training duration of each warehouse row;
+2. ``picker_adjustment``: median, over a picker's training tasks, of the
+   duration minus the row median.
+
+A prediction is the row median plus the picker adjustment; an unseen row
+takes the overall median and an unseen picker no adjustment, so every task
+gets a value. Each median is a mergeable quantile sketch per group, so a hot
+row or picker costs a bounded summary, and both fitted tables (one row per
+row or picker) join back to the tasks like dimensions.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickstar.operators.keys import maybe_broadcast
+ACCURACY = 10_000
+
 
-ENCODED = {"slot_median": ["location_row", "location_id"], "row_median": ["location_row"],
-           "picker_median": ["picker_key"]}
-NUMERIC = ["start_hour", "weekday", "volume_d", "qty_d"]
+def _median(c) -> F.Column:
+    return F.percentile_approx(c, 0.5, ACCURACY).cast("double")
 
 
-def _features(df: DataFrame) -> DataFrame:
-    return (df.withColumn("start_hour", F.hour("start_time").cast("double"))
-            .withColumn("weekday", F.dayofweek("start_time").cast("double"))
-            .withColumn("volume_d", F.coalesce(F.col("volume").cast("double"), F.lit(-1.0)))
-            .withColumn("qty_d", F.coalesce(F.col("wm_vsola").cast("double"), F.lit(-1.0))))
+def fit_duration_model(train: DataFrame, label: str = "duration_sec", row: str = "location_row",
+                       picker: str = "picker_key") -> tuple[DataFrame, DataFrame, float]:
+    """Fit the row medians, picker adjustments and overall median on ``train``."""
+    train = train.where(F.col(label).isNotNull())
+    overall = train.agg(_median(F.col(label))).first()[0]
+    overall = float(overall) if overall is not None else 0.0
+    rows = train.groupBy(row).agg(_median(F.col(label)).alias("row_median"))
+    residual = train.join(rows, row).withColumn("_res", F.col(label) - F.col("row_median"))
+    pickers = (residual.where(F.col(picker).isNotNull()).groupBy(picker)
+               .agg(_median(F.col("_res")).alias("picker_adjustment")))
+    return rows, pickers, overall
 
 
-def _encode(df: DataFrame, encodings: dict[str, DataFrame], overall: float) -> DataFrame:
-    for name, keys in ENCODED.items():
-        df = df.join(maybe_broadcast(encodings[name]), keys, "left")
-        df = df.withColumn(name, F.coalesce(F.col(name), F.lit(overall)))
-    return df
+def predict_duration(tasks: DataFrame, rows: DataFrame, pickers: DataFrame, overall: float,
+                     row: str = "location_row", picker: str = "picker_key") -> DataFrame:
+    """Add ``predicted_duration_sec`` to every task; never NULL."""
+    scored = tasks.join(rows, row, "left").join(pickers, picker, "left")
+    value = F.coalesce(F.col("row_median"), F.lit(overall)) + F.coalesce(F.col("picker_adjustment"), F.lit(0.0))
+    return scored.withColumn("predicted_duration_sec", value.cast("double")).drop("row_median", "picker_adjustment")
 
 
-def fit_and_predict(train: DataFrame, score: DataFrame, label: str = "duration_sec", seed: int = 7,
-                    max_iter: int = 40, max_depth: int = 5) -> DataFrame:
+def fit_and_predict(train: DataFrame, score: DataFrame, label: str = "duration_sec") -> DataFrame:
     """Train on ``train`` and return (picking_id, predicted_duration_sec) for ``score``."""
-    train = _features(train.where(F.col(label).isNotNull()))
-    overall = train.agg(F.percentile_approx(label, 0.5, 10_000)).first()[0]
-    overall = float(overall if overall is not None else 0.0)
-    encodings = {
-        name: train.groupBy(*keys).agg(F.percentile_approx(label, 0.5, 10_000).cast("double").alias(name))
-        .checkpoint(eager=True)
-        for name, keys in ENCODED.items()
-    }
-    train = _encode(train, encodings, overall).withColumn("label", F.col(label).cast("double"))
-    assembler = VectorAssembler(inputCols=list(ENCODED) + NUMERIC, outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute",
-                       maxIter=max_iter, maxDepth=max_depth, seed=seed, subsamplingRate=0.8)
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
-    scored = model.transform(_encode(_features(score), encodings, overall))
-    return scored.select("picking_id", F.coalesce(F.col("prediction"), F.lit(overall))
-                         .cast("double").alias("predicted_duration_sec"))
+    rows, pickers, overall = fit_duration_model(train, label)
+    return predict_duration(score, rows, pickers, overall).select("picking_id", "predicted_duration_sec")

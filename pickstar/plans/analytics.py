@@ -54,13 +54,27 @@ def approx_picker_duration_quantiles(spark: SparkSession, data_dir: str) -> Data
     return out.select("picker", F.col("approx_median_sec").cast("int"), F.col("approx_p90_sec").cast("int"), "tasks")
 
 
-def approx_distinct_products_daily(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct products per day, with exact task counts."""
+def approx_distinct_products_daily(spark: SparkSession, data_dir: str, method: str = "pairs",
+                                   rsd: float = 0.01) -> DataFrame:
+    """Distinct products per day, with exact task counts.
+
+    ``pairs`` (the default) counts distinct (day, product) pairs in two
+    map-side-combined aggregations, so the count is exact and only one row
+    per pair and partition is shuffled. ``sketch`` uses HyperLogLog++ with
+    relative standard deviation ``rsd``: cheaper state, but on small days a
+    register collision can move the estimate by one, which for a day with
+    fewer than twenty products is more than 5%.
+    """
     fact, dates = (read_table(spark, data_dir, n) for n in ("pick_fact", "date_dim"))
-    return (with_dates(fact, dates, "full_date").groupBy("full_date")
-            .agg(F.approx_count_distinct("product_id", rsd).alias("approx_products"),
-                 F.count(F.lit(1)).alias("tasks"))
-            .orderBy("full_date"))
+    joined = with_dates(fact, dates, "full_date")
+    if method == "sketch":
+        out = joined.groupBy("full_date").agg(F.approx_count_distinct("product_id", rsd).alias("approx_products"),
+                                              F.count(F.lit(1)).alias("tasks"))
+    else:
+        pairs = joined.groupBy("full_date", "product_id").agg(F.count(F.lit(1)).alias("_n"))
+        out = pairs.groupBy("full_date").agg(F.count("product_id").alias("approx_products"),
+                                             F.sum("_n").alias("tasks"))
+    return out.select("full_date", "approx_products", F.col("tasks").cast("bigint")).orderBy("full_date")
 
 
 def flag_slow_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
