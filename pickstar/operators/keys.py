@@ -3,8 +3,8 @@
 A global ``row_number`` pulls every row into one partition. Dense keys are
 built instead from a range-partitioned, sorted copy of the rows: each row's
 key is its partition's offset plus its position inside the partition. The
-copy is checkpointed first, because range bounds are sampled and positions
-must not change when a lost partition is recomputed.
+copy is written to the shared work folder first, because range bounds are
+sampled and positions must not change when a lost partition is recomputed.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickstar.session import checkpoint_root
+from pickstar.session import materialize
 
 # Largest row count of a table that may be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -40,15 +40,13 @@ def dense_index(df: DataFrame, key: str, order_by: list[str | Column] | None = N
     spread over all partitions; only one count per partition reaches a single
     task.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     if order_by:
         df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     pid = F.spark_partition_id()
     tagged = (df.withColumn("_pk_part", pid)
               .withColumn("_pk_pos", F.monotonically_increasing_id()
                           - F.shiftleft(pid.cast("bigint"), _POSITION_BITS)))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged, "dense_index")
     counts = tagged.groupBy("_pk_part").agg(F.count(F.lit(1)).alias("_pk_n"))
     running = Window.orderBy("_pk_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pk_part", F.coalesce(F.sum("_pk_n").over(running), F.lit(0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pickstar.operators import cleaning, profiling
 from pickstar.schemas import RAW_COLUMNS, STAGING_TABLE
-from pickstar.session import scratch_path, work_root
+from pickstar.session import materialize, scratch_path, work_root
 from pickstar.sources.catalog import create_layers, rebuild_table
 from pickstar.sources.csv import scan_clean_csv, write_clean_csv
 from pickstar.sources.tables import read_raw_log
@@ -164,6 +164,16 @@ def staged_rows(spark: SparkSession, data_dir: str, strict: bool = True) -> Data
     return cleaning.clean_picking(raw_log(spark, data_dir), strict=strict)
 
 
+def materialized_staging(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
+    """The staged rows computed once and stored as Parquet in the shared work folder.
+
+    Jobs that read the staged rows several times (three dimensions and the
+    fact) would otherwise repeat the parse and the median shuffle for each
+    read. A lost executor then costs a re-read, not a re-clean.
+    """
+    return materialize(staged_rows(spark, data_dir, strict=strict), "staged_rows")
+
+
 def run_staging(spark: SparkSession, raw: DataFrame, export_path: str, table: str = STAGING_TABLE,
                 strict: bool = True) -> tuple[DataFrame, dict]:
     """The staging job: clean, export as headed CSV, read back by name, load the table.

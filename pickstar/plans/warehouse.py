@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pickstar.operators import audits, star
 from pickstar.operators.keys import dense_index
 from pickstar.plans.reports import hotspots_sql
-from pickstar.plans.staging import STAGED_ROWS_SQL, raw_log, run_staging, staged_rows
+from pickstar.plans.staging import STAGED_ROWS_SQL, materialized_staging, raw_log, run_staging, staged_rows
 from pickstar.schemas import (
     DIM_DATE_TABLE,
     DIM_LOCATION_TABLE,
@@ -196,7 +196,7 @@ def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, audit and publish the star from the staged log; return the fact with names."""
-    published = publish_star(spark, staged_rows(spark, data_dir))
+    published = publish_star(spark, materialized_staging(spark, data_dir))
     return fact_with_names(published[FACT_TABLE], published[DIM_DATE_TABLE],
                            published[DIM_PICKER_TABLE], published[DIM_LOCATION_TABLE])
 
@@ -276,19 +276,21 @@ def layout_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout_fact(fact, scratch_path(spark, "fact_layout")).select(*FACT_COLUMNS)
 
 
-def merge_picker_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_picker_dim(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
     """Upsert the staged log's pickers into the picker dimension and publish the result."""
     create_layers(spark)
     existing = read_table(spark, data_dir, "picker_dim")
-    merged = star.merge_dimension(existing, staged_rows(spark, data_dir), "picker", "picker_key")
+    staged = staged_rows(spark, data_dir) if staged is None else staged
+    merged = star.merge_dimension(existing, staged, "picker", "picker_key")
     return publish_tables(spark, {"dw.dim_picker_merged": merged})["dw.dim_picker_merged"]
 
 
-def merge_location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_location_dim(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
     """Upsert the staged log's location codes into the location dimension and publish it."""
     create_layers(spark)
     existing = read_table(spark, data_dir, "location_dim")
-    merged = star.merge_dimension(existing, staged_rows(spark, data_dir), "location", "location_key",
+    staged = staged_rows(spark, data_dir) if staged is None else staged
+    merged = star.merge_dimension(existing, staged, "location", "location_key",
                                   extra=("location_row", "location_id"))
     return publish_tables(spark, {"dw.dim_location_merged": merged})["dw.dim_location_merged"]
 
@@ -338,9 +340,9 @@ def append_batch(spark: SparkSession, fact: DataFrame, new_rows_fn, store: str,
 def append_log_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log's pickers and locations, then append its tasks to the fact once."""
     fact = read_table(spark, data_dir, "pick_fact")
-    staged = staged_rows(spark, data_dir)
-    pickers = merge_picker_dim(spark, data_dir)
-    locations = merge_location_dim(spark, data_dir)
+    staged = materialized_staging(spark, data_dir)
+    pickers = merge_picker_dim(spark, data_dir, staged)
+    locations = merge_location_dim(spark, data_dir, staged)
     dates = read_table(spark, data_dir, "date_dim")
     batch = hashlib.sha1(table_path(data_dir, "pick_log").encode()).hexdigest()[:16]
     store = f"{work_root(spark)}/fact_appends"

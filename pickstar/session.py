@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "pickstar", master: str | None = None,
@@ -64,3 +64,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the work root for one run's files."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared work folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, so a lost executor
+    re-reads the files instead of recomputing the plan, but it stores the
+    rows columnar and compressed, which is much cheaper than the row-wise
+    serialization behind ``DataFrame.checkpoint``. Every call writes a fresh
+    folder; nothing is overwritten.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
