@@ -107,6 +107,12 @@ def hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return span_hash(prefix_sums(_FOLDED[data]), start, end)
 
 
+def hash_beginnings(data: np.ndarray, start: np.ndarray, end: np.ndarray, sizes: tuple[int, ...]) -> np.ndarray:
+    """Hashes of the first so many bytes of each word, one column for each size, with A-Z lower-cased."""
+    sums = prefix_sums(_FOLDED[data])
+    return np.stack([span_hash(sums, start, np.minimum(start + size, end)) for size in sizes], axis=1)
+
+
 def per_row(values: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     """Sum of ``values`` for each of ``n`` rows, as floats."""
     return np.bincount(rows, values, minlength=n)
