@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
+SLICE_ROWS = 1 << 16
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -32,7 +33,8 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
     """Yield (first row, bytes, offsets) for runs of whole rows of about ``limit`` bytes.
 
     NULL counts as the empty text. ``offsets`` has one more entry than the
-    run has rows. A single text longer than the limit is a run of its own.
+    run has rows, at most ``SLICE_ROWS``. A single text longer than the limit
+    is a run of its own.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -48,7 +50,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + SLICE_ROWS, len(column))
         yield first, whole[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
@@ -116,3 +118,25 @@ def hash_beginnings(data: np.ndarray, start: np.ndarray, end: np.ndarray, sizes:
 def per_row(values: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     """Sum of ``values`` for each of ``n`` rows, as floats."""
     return np.bincount(rows, values, minlength=n)
+
+
+def shingles(data: np.ndarray, offsets: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Row and 48-bit hash of every distinct run of ``size`` words, by row and hash.
+
+    A text of fewer words has its whole sequence as its only run, a text
+    without words none.
+    """
+    start, end, row = find_words(data, offsets)
+    words = hash_words(data, start, end)
+    n = len(offsets) - 1
+    count = np.bincount(row, minlength=n)
+    first = np.cumsum(count) - count
+    at = np.arange(max(len(words) - size + 1, 0))
+    at = at[row[at] == row[at + size - 1]]
+    short = np.flatnonzero((count > 0) & (count < size))
+    sums = prefix_sums(words)
+    found = np.concatenate([span_hash(sums, at, at + size), span_hash(sums, first[short], first[short] + count[short])])
+    key = np.concatenate([row[at], short]).astype(np.uint64) << np.uint64(48) | found >> np.uint64(16)
+    key.sort()
+    key = key[np.append(True, key[1:] != key[:-1])] if len(key) else key
+    return (key >> np.uint64(48)).astype(np.int64), key & np.uint64((1 << 48) - 1)
