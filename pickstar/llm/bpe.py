@@ -280,6 +280,18 @@ def decode_documents(encoded: DataFrame, tokenizer: bytes, id_column: str = "doc
                     f"`{id_column}` {dict(encoded.dtypes)[id_column]}, text string")
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: bytes, id_column: str = "doc_id",
+                      text_column: str = "text") -> DataFrame:
+    """Each document's id, its ``token_ids`` and the ``decoded`` text that they stand for."""
+    def code(ids: list, texts: list) -> list[list]:
+        automaton = load_automaton(tokenizer)
+        coded = automaton.encode(texts)
+        return [ids, [np.frombuffer(x, "<u4").astype(np.int32) for x in coded], [automaton.decode(x) for x in coded]]
+
+    return map_rows(docs.select(F.col(id_column), F.col(text_column)), code,
+                    f"`{id_column}` {dict(docs.dtypes)[id_column]}, token_ids array<int>, decoded string")
+
+
 def document_tokens(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document: token count and digests of the ids and of the decoded text."""
     tokenizer = read_tokenizer(tokenizer_path)
