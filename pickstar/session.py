@@ -7,6 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Frees a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(app: str = "pickstar", master: str | None = None,
                   shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs rely on.
@@ -73,9 +77,15 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     re-reads the files instead of recomputing the plan, but it stores the
     rows columnar and compressed, which is much cheaper than the row-wise
     serialization behind ``DataFrame.checkpoint``. Every call writes a fresh
-    folder; nothing is overwritten.
+    folder; nothing is overwritten. The shuffle files behind the write are
+    freed as soon as it is done, so a job of many steps needs the disk of one.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
