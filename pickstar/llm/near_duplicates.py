@@ -36,7 +36,9 @@ BAND = 1.5
 CELLS = 128
 #: Classes that meet in a segment are paired directly up to this number.
 FEW = 8
-#: Larger groups are compared in blocks of about this size.
+#: Partners that each member of a larger group is compared with at first, after the central ones.
+CLOSEST = 64
+#: Sets that are compared with each other in one task, about.
 BLOCK = 2048
 #: Guess of the share of shingles that other documents have too, and the cost of a needless candidate.
 COMMON, CANDIDATE_COST = 0.2, 1000
@@ -181,12 +183,25 @@ def _meet(runs: list[bytes]) -> pa.Table:
         "members": pa.concat_arrays([pa.nulls(n, pa.list_(pa.int64())), members.cast(pa.list_(pa.int64()))])})
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Those of the pairs of sets (a, b) that are similar, as links (u, v) between their first documents."""
-    ends = classes.select("set_id", "u", "n_shingles")
-    known = (pairs.distinct().join(ends.toDF("a", "u", "n"), "a").join(ends.toDF("b", "v", "m"), "b")
-             .where(F.least("n", "m") * 100 >= F.greatest("n", "m") * SIMILAR))
-    known = materialize(known.select("a", "b", "u", "v"), "pairs")
+def _new_candidates(pairs: DataFrame, classes: DataFrame, tested: list[DataFrame]) -> DataFrame:
+    """Untested pairs of sets (a, b) whose sizes and histograms allow them to be similar, with their documents (u, v)."""
+    def can_match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, m = (batch.column(k).to_numpy().astype(np.int64) for k in (4, 5))
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, CELLS) for k in (6, 7))
+            apart = np.abs((x - y).view(np.int8).astype(np.int16)).sum(1)
+            keep = (apart * (100 + SIMILAR) <= (n + m) * (100 - SIMILAR)) & (np.minimum(n, m) * 100 >= np.maximum(n, m) * SIMILAR)
+            yield batch.select(["a", "b", "u", "v"]).filter(pa.array(keep))
+
+    pairs = reduce(lambda left, right: left.join(right, ["a", "b"], "left_anti"), tested, pairs.distinct())
+    ends = classes.select("set_id", "u", "n_shingles", "cells")
+    both = pairs.join(ends.toDF("a", "u", "n", "x"), "a").join(ends.toDF("b", "v", "m", "y"), "b")
+    return materialize(both.select("a", "b", "u", "v", "n", "m", "x", "y").mapInArrow(can_match, "a long, b long, u long, v long"),
+                       "pairs")
+
+
+def _similar(known: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the pairs of documents (u, v) that are similar."""
     wanted = known.select("u").unionAll(known.select("v")).distinct().withColumnRenamed("u", "doc_id")
     texts = materialize(docs.join(wanted, "doc_id"), "pair-texts")
     both = (known.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
@@ -229,7 +244,7 @@ def _closest(most: int):
         pairs, more = [np.zeros((0, 2), np.int64)], False
         if (group != group[0]).any():
             cells = np.frombuffer(b"".join(table["cells"].to_pylist()), np.uint8).reshape(-1, CELLS)
-            for mine, others in ((left, right), (right, left)):
+            for mine, others in ((left, right), (right, left))[:1 + (table["low"][0].as_py() != table["high"][0].as_py())]:
                 for i in mine.tolist():
                     j = others[(group[others] != group[i]) & (np.minimum(size[others], size[i]) * 100
                                                               >= np.maximum(size[others], size[i]) * SIMILAR)]
@@ -269,22 +284,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks")).join(classes, "set_id"))
     crowds = materialize(crowds, "crowds")
     central = crowds.groupBy("crowd", "block").applyInArrow(_central, "a long, b long")
-    links = [materialize(_similar(pairs.unionAll(central), source, classes), "links")]
+    tested = [_new_candidates(pairs.unionAll(central), classes, [])]
+    links = [materialize(_similar(tested[0], source), "links")]
     components = materialize(connected_components(links[0]), "components")
-    most, open_ = FEW, not crowds.isEmpty()
+    most, open_ = CLOSEST, not crowds.isEmpty()
     while open_:
         blocks = (crowds.join(components.withColumnRenamed("id", "u"), "u", "left")
                   .withColumn("component", F.coalesce("component", "u"))
                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                   .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
-        tried = materialize(blocks.groupBy("crowd", "low", "high").applyInArrow(
-            _closest(most), "a long, b long, more boolean"), "tried")
-        if tried.isEmpty():
-            break
-        open_ = not tried.where("more").isEmpty()
-        links.append(materialize(_similar(tried.select("a", "b"), source, classes), "links"))
-        components = materialize(connected_components(reduce(DataFrame.unionAll, links)), "components")
+        close = materialize(blocks.groupBy("crowd", "low", "high").applyInArrow(
+            _closest(most), "a long, b long, more boolean"), "close")
+        open_ = not close.where("more").isEmpty()
+        tested.append(_new_candidates(close.select("a", "b"), classes, tested))
         most *= 8
+        if tested[-1].isEmpty():
+            continue
+        links.append(materialize(_similar(tested[-1], source), "links"))
+        if not links[-1].isEmpty():
+            components = materialize(connected_components(reduce(DataFrame.unionAll, links)), "components")
     named = (classes.select("set_id", "u").join(components.withColumnRenamed("id", "u"), "u", "left")
              .select("set_id", F.coalesce("component", "u").alias("component_id")))
     apart = every.where("n_shingles = 0 OR doc_id IS NULL").withColumn("component_id", F.col("doc_id"))
