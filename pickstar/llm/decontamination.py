@@ -110,10 +110,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_found: float = LEAST
     benchmark passes through the driver in blocks of bounded size.
     """
     spark = docs.sparkSession
-    source = docs.select("doc_id", "text")
+    source = docs.select("doc_id", F.lower("text").alias("text"))
     kind = dict(benchmark.dtypes)["item_id"]
     found = spark.createDataFrame([], f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {kind}, found double")
-    items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
+    items = benchmark.select("item_id", F.lower("text").alias("text")).where("text IS NOT NULL").distinct()
     passes = -(-items.count() // ITEMS_AT_ONCE)
     for k in range(passes):
         block = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).toArrow()
