@@ -2,7 +2,8 @@
 
 Spark's own casts accept more than the log's formats (exponents, blanks,
 single-digit months), so each parser first checks the text against the exact
-form and only then casts; anything else becomes NULL instead of failing.
+form and only then casts; anything else becomes NULL instead of failing. The
+forms end in ``\\z``, since ``$`` would also accept a line break at the end.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain signed decimal: optional sign, digits with an optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # 'YYYY-MM-DD' or 'YYYY-MM-DD HH:MM:SS' with an optional fraction of a second.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 # A whole number written with digits only.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 # An optionally signed whole number.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 DECIMAL_TYPE = "decimal(28,10)"
 
@@ -52,13 +53,13 @@ def parse_timestamp(c) -> Column:
 def parse_month(c) -> Column:
     """Read 'YYYY-MM' as the first day of that month."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}$"), F.concat(c, F.lit("-01")).try_cast("date"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}\z"), F.concat(c, F.lit("-01")).try_cast("date"))
 
 
 def parse_year(c) -> Column:
     """Read 'YYYY' as the first day of that year."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}$"), F.concat(c, F.lit("-01-01")).try_cast("date"))
+    return F.when(c.rlike(r"^[0-9]{4}\z"), F.concat(c, F.lit("-01-01")).try_cast("date"))
 
 
 def parse_int(c) -> Column:

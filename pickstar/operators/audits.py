@@ -71,11 +71,12 @@ def audit_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame], keys=FOREIGN
 
 def find_orphans(fact: DataFrame, dims: dict[str, DataFrame], keys=FOREIGN_KEYS) -> DataFrame:
     """Fact rows that drop out of a star join, NULL keys included, one row per failing key."""
-    frames = []
+    joined = fact
     for key, dim_name in keys:
-        orphans = fact.join(_dim_keys(dims[dim_name], key), key, "left_anti")
-        frames.append(orphans.select(*fact.columns, F.lit(key).alias("failed_key")))
-    return _union(frames)
+        known = _dim_keys(dims[dim_name], key).distinct().withColumn(f"_{key}", F.lit(True))
+        joined = joined.join(known, key, "left")
+    failed = F.array_compact(F.array(*[F.when(F.col(f"_{key}").isNull(), F.lit(key)) for key, _ in keys]))
+    return joined.select(*fact.columns, F.explode(failed).alias("failed_key"))
 
 
 def find_repeated_fact_tasks(fact: DataFrame, key: str = "picking_id") -> DataFrame:

@@ -24,6 +24,7 @@ def fit_two_way_effects(rows: DataFrame, y: str, a_key: str, b_key: str, tol: fl
                         max_passes: int = 500) -> DataFrame:
     """Fit mu, a[a_key], b[b_key] by least squares with weighted sum-to-zero effects.
 
+    Raises an error if the fit has not settled after ``max_passes``.
     Returns (factor, level, effect, tasks): one row per level of each factor
     and one 'overall' row with level NULL holding mu.
     """
@@ -59,6 +60,8 @@ def fit_two_way_effects(rows: DataFrame, y: str, a_key: str, b_key: str, tol: fl
         b = new_b
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"effects still move by {delta:g} after {max_passes} passes")
     a_df = picker_effects(b).checkpoint(eager=True)
     b_df = spark.createDataFrame([(k, float(v)) for k, v in b.items()],
                                  f"{b_key} {cells.schema[b_key].dataType.simpleString()}, b double")

@@ -1,4 +1,4 @@
-"""Dense surrogate keys and size-checked broadcasts.
+"""Dense surrogate keys.
 
 A global ``row_number`` pulls every row into one partition. Dense keys are
 built instead from a range-partitioned, sorted copy of the rows: each row's
@@ -14,23 +14,9 @@ from pyspark.sql import functions as F
 
 from pickstar.session import materialize
 
-# Largest row count of a table that may be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 _POSITION_BITS = 33
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only if it holds at most ``max_rows`` rows.
-
-    The caller passes an already materialized (checkpointed or written) small
-    table, so counting it is cheap. Beyond the limit the table is returned
-    unchanged and Spark joins it by shuffling both sides on the key, with AQE
-    splitting skewed partitions.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def dense_index(df: DataFrame, key: str, order_by: list[str | Column] | None = None,
                 start: int = 1, cast: str = "bigint") -> DataFrame:
     """Append ``key`` = start, start+1, ... to every row of ``df``, with no gaps.

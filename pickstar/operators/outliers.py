@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickstar.operators.keys import maybe_broadcast
 from pickstar.operators.quantiles import exact_percentiles
 
 
@@ -14,13 +13,13 @@ def flag_slow_tasks(tasks: DataFrame, by=("location_row", "location_id"), value:
     """Tasks above q3 + k (q3 - q1) of their slot, for slots with enough tasks.
 
     Quartiles interpolate linearly at position 1 + p(n-1). The per-slot
-    thresholds form a table bounded by the number of slots; it is broadcast
-    after a size check and the tasks are filtered in one narrow pass.
+    thresholds form a table bounded by the number of slots; Spark
+    broadcasts it while it is small enough.
     """
     by = list(by)
     q = exact_percentiles(tasks, by, value, {"q1": 0.25, "slot_q3": 0.75}).where(F.col("tasks") >= min_tasks)
     limits = q.select(*by, "slot_q3",
                       (F.col("slot_q3") + k * (F.col("slot_q3") - F.col("q1"))).alias("threshold"))
     limits = limits.checkpoint(eager=True)
-    joined = tasks.where(F.col(value).isNotNull()).join(maybe_broadcast(limits), by)
+    joined = tasks.where(F.col(value).isNotNull()).join(limits, by)
     return joined.where(F.col(value) > F.col("threshold"))

@@ -3,7 +3,7 @@
 Dimensions are small next to the fact: dates and location codes are bounded
 by the calendar and the warehouse layout, pickers grow slowly. Each is
 de-duplicated with a map-side partial aggregate, numbered with dense keys and
-joined to the staged rows with a broadcast when its checked size allows.
+joined to the staged rows; Spark broadcasts it while it is small enough.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickstar.functions.calendar import iso_week, is_weekend, weekday_name
-from pickstar.operators.keys import dense_index, maybe_broadcast
+from pickstar.operators.keys import dense_index
 
 
 def build_dim_date(staging: DataFrame) -> DataFrame:
@@ -51,19 +51,18 @@ def build_fact(staging: DataFrame, dim_date: DataFrame, dim_picker: DataFrame,
 
     Three inner equi-joins on the natural keys, so tasks with a NULL picker,
     location or date drop out; repeated tasks stay as separate rows. The
-    dimensions are passed in materialized and broadcast after a size check.
-    ``picking_id`` numbers the rows 1..N in the order of all their columns.
+    dimensions are passed in materialized. ``picking_id`` numbers the rows 1..N
+    as they lie, without a sort.
     """
     fact = (staging
-            .join(maybe_broadcast(dim_picker.select("picker", "picker_key")), "picker")
-            .join(maybe_broadcast(dim_location.select("location", "location_key")), "location")
-            .join(maybe_broadcast(dim_date.select(F.col("full_date").alias("date"), "date_key")), "date")
+            .join(dim_picker.select("picker", "picker_key"), "picker")
+            .join(dim_location.select("location", "location_key"), "location")
+            .join(dim_date.select(F.col("full_date").alias("date"), "date_key"), "date")
             .select("picker_key", "location_key", "date_key", "duration_sec", "volume", "wm_vsola",
                     "start_time", "finish_time", "product_id", "collli_id"))
     if not with_id:
         return fact
-    order = [F.col(c).asc_nulls_last() for c in fact.columns]
-    return add_fact_id(fact, order_by=order)
+    return add_fact_id(fact)
 
 
 def add_fact_id(fact: DataFrame, key: str = "picking_id", order_by=None, start: int = 1) -> DataFrame:
@@ -72,9 +71,9 @@ def add_fact_id(fact: DataFrame, key: str = "picking_id", order_by=None, start:
     return out.select(key, *[c for c in out.columns if c != key])
 
 
-def merge_dimension(existing: DataFrame, incoming: DataFrame, natural: str, key: str,
-                    extra: tuple[str, ...] = ()) -> DataFrame:
-    """Upsert: keep every existing row, add unseen natural keys with new keys.
+def new_members(existing: DataFrame, incoming: DataFrame, natural: str, key: str,
+                extra: tuple[str, ...] = ()) -> DataFrame:
+    """The rows that ``incoming`` adds to a dimension: its unseen natural keys, with new keys.
 
     New values get max(existing key) + 1, + 2, ... in ascending text order, so
     existing keys never change and a second run with the same input adds
@@ -87,23 +86,10 @@ def merge_dimension(existing: DataFrame, incoming: DataFrame, natural: str, key:
     top = existing.agg(F.max(key)).first()[0] or 0
     added = dense_index(new, key, [natural, *extra], start=int(top) + 1,
                         cast=existing.schema[key].dataType.simpleString())
-    out_cols = [key, *cols]
-    return existing.select(*out_cols).unionByName(added.select(*out_cols))
+    return added.select(key, *cols)
 
 
 def resolve_smallest_key(dim: DataFrame, natural: str, key: str) -> DataFrame:
     """One key per natural value: the smallest, for values stored under several keys."""
     return dim.groupBy(natural).agg(F.min(key).alias(key))
 
-
-def fact_rows_by_natural_keys(staging: DataFrame) -> DataFrame:
-    """The staged rows the fact keeps, with their natural keys instead of surrogate keys.
-
-    The dimensions are built from these same staged rows, so every non-NULL
-    picker, location and date of a staged row has exactly one dimension row,
-    and the fact's three inner joins keep exactly the rows where all three
-    are present. Reports that group by natural attributes can therefore read
-    the star's rows without numbering or joining anything.
-    """
-    return staging.where(F.col("picker").isNotNull() & F.col("location").isNotNull()
-                         & F.col("date").isNotNull())

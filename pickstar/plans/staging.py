@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickstar.operators import cleaning, profiling
-from pickstar.schemas import RAW_COLUMNS, STAGING_TABLE
+from pickstar.schemas import LOAD_REPORT_TABLE, RAW_COLUMNS, STAGING_SCHEMA, STAGING_TABLE
 from pickstar.session import materialize, scratch_path, work_root
-from pickstar.sources.catalog import create_layers, rebuild_table
-from pickstar.sources.csv import scan_clean_csv, write_clean_csv
+from pickstar.sources.catalog import create_layers, publish_tables, rebuild_table
+from pickstar.sources.csv import scan_clean_csv, scan_raw_csv, write_clean_csv
 from pickstar.sources.tables import read_raw_log
 
 # Cleaning rules in SQL: the staged rows of a raw log registered as ``pick_log``.
@@ -178,16 +178,23 @@ def run_staging(spark: SparkSession, raw: DataFrame, export_path: str, table: st
                 strict: bool = True) -> tuple[DataFrame, dict]:
     """The staging job: clean, export as headed CSV, read back by name, load the table.
 
-    Returns the loaded table and a report of raw, kept and removed rows.
+    Returns the loaded table and a report of raw, kept and removed rows, which
+    is also published as the one row of ``staging.load_report``.
     """
     create_layers(spark)
     cleaned = cleaning.clean_picking(raw, strict=strict)
     write_clean_csv(cleaned, export_path)
-    loaded = rebuild_table(scan_clean_csv(spark, export_path), table)
-    raw_rows = raw.count()
-    kept_rows = loaded.count()
+    staged = materialize(scan_clean_csv(spark, export_path), "staged_rows")
+    raw_rows, kept_rows = raw.count(), staged.count()
     report = {"raw_rows": raw_rows, "kept_rows": kept_rows, "removed_rows": raw_rows - kept_rows}
-    return loaded, report
+    counts = spark.createDataFrame([tuple(report.values())], ", ".join(f"{name} bigint" for name in report))
+    return publish_tables(spark, {table: staged, LOAD_REPORT_TABLE: counts})[table], report
+
+
+def stage_delimited_log(spark: SparkSession, path: str) -> DataFrame:
+    """Stage a log that was delivered as semicolon-separated text into the staging table and return it."""
+    loaded, _ = run_staging(spark, scan_raw_csv(spark, path), scratch_path(spark, "clean_export"))
+    return loaded
 
 
 def stage_picking_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,4 +303,5 @@ def load_staging_database(spark: SparkSession, data_dir: str, url: str | None =
         url = f"jdbc:derby:memory:{work_root(spark).split('/')[-1]}_staging;create=true"
         props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     load_table(staged_rows(spark, data_dir), table, mode=mode, url=url, properties=props)
-    return read_db_table(spark, table, url, props)
+    stored = read_db_table(spark, table, url, props)
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA.fields])

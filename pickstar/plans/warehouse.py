@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickstar.operators import audits, star
+from pickstar.operators import audits, cleaning, star
 from pickstar.operators.keys import dense_index
-from pickstar.plans.reports import hotspots_sql
-from pickstar.plans.staging import STAGED_ROWS_SQL, materialized_staging, raw_log, run_staging, staged_rows
+from pickstar.operators.kpis import kpi_row_hotspots
+from pickstar.plans.staging import STAGED_ROWS_SQL, materialized_staging, raw_log, staged_rows
 from pickstar.schemas import (
     DIM_DATE_TABLE,
     DIM_LOCATION_TABLE,
@@ -20,14 +21,18 @@ from pickstar.schemas import (
     HOTSPOT_VIEW,
     STAGING_TABLE,
 )
-from pickstar.session import scratch_path, work_root
+from pickstar.session import materialize, scratch_path
 from pickstar.sources.catalog import (
+    commit_run,
     create_layers,
     describe_object,
+    namespace_location,
     publish_tables,
     publish_view,
     read_description,
+    read_run,
 )
+from pickstar.sources.csv import scan_clean_csv, write_clean_csv
 from pickstar.sources.tables import read_table, table_path
 
 # Descriptions stored in the catalog for each schema and published table.
@@ -67,9 +72,6 @@ FROM ranked WHERE rn <= {n}
 """
 
 
-_HOTSPOTS_FROM_BUILT = hotspots_sql(5, "avg_duration_sec", fact="pick_fact_built", location="dim_location",
-                                    with_clause=False)
-
 # The star as the build job numbers it, from the staged rows of ``pick_log``.
 STAR_SQL = """
 , dim_date AS (
@@ -102,13 +104,11 @@ BUILD_DIM_DATE_SQL = STAGED_ROWS_SQL + STAR_SQL + "SELECT * FROM dim_date"
 BUILD_DIM_PICKER_SQL = STAGED_ROWS_SQL + STAR_SQL + "SELECT * FROM dim_picker"
 BUILD_DIM_LOCATION_SQL = STAGED_ROWS_SQL + STAR_SQL + "SELECT * FROM dim_location"
 BUILD_WAREHOUSE_STAR_SQL = STAGED_ROWS_SQL + STAR_SQL + """
-SELECT f.picking_id, p.picker, l.location, d.full_date, f.duration_sec, f.volume, f.wm_vsola, f.start_time,
+SELECT p.picker, l.location, d.full_date, f.duration_sec, f.volume, f.wm_vsola, f.start_time,
        f.finish_time, f.product_id, f.collli_id
 FROM fact f JOIN dim_picker p ON f.picker_key = p.picker_key JOIN dim_location l ON f.location_key = l.location_key
 JOIN dim_date d ON f.date_key = d.date_key
 """
-ROW_HOTSPOTS_END_TO_END_SQL = (STAGED_ROWS_SQL + STAR_SQL + ", pick_fact_built AS (SELECT * FROM fact)"
-                               + _HOTSPOTS_FROM_BUILT)
 REFRESH_WAREHOUSE_SQL = STAGED_ROWS_SQL + STAR_SQL + """
 SELECT 'staging.clean_picking_data' AS table_name, count(*) AS row_count FROM staged
 UNION ALL SELECT 'dw.dim_date', count(*) FROM dim_date
@@ -216,15 +216,20 @@ def hotspot_view_sql(fact: str, location: str, n: int = 3, min_tasks: int = 50)
 def refresh(spark: SparkSession, raw: DataFrame) -> DataFrame:
     """The full, rerunnable refresh; returns one row count per published table.
 
-    Stage the log, build the star from the staged table, audit it, switch all
-    four star tables to the new data together, describe everything and
-    create the hotspot view again over the new tables.
+    Stage the log, build the star from the staged rows and audit it. Only then
+    do staging and star switch to the new data, in one step. Last, describe
+    everything and create the hotspot view again over the new tables.
     """
-    staging, _ = run_staging(spark, raw, scratch_path(spark, "clean_export"))
-    published = publish_star(spark, staging)
+    create_layers(spark)
+    export = scratch_path(spark, "clean_export")
+    write_clean_csv(cleaning.clean_picking(raw), export)
+    staging = materialize(scan_clean_csv(spark, export), "staged_rows")
+    tables = build_star(staging)
+    check_star(tables)
+    published = publish_tables(spark, {STAGING_TABLE: staging} | tables)
     document_warehouse(spark)
     publish_view(spark, HOTSPOT_VIEW, hotspot_view_sql(FACT_TABLE, DIM_LOCATION_TABLE))
-    counts = [(STAGING_TABLE, staging.count())] + [(t, df.count()) for t, df in published.items()]
+    counts = [(t, df.count()) for t, df in published.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -250,22 +255,20 @@ def kpi_row_hotspots_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_hotspots_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship run: raw log to staging to star to the five slowest slots per row."""
-    from pickstar.operators.kpis import hotspots_from_rows
-    return hotspots_from_rows(star.fact_rows_by_natural_keys(staged_rows(spark, data_dir)))
+    published = publish_star(spark, materialized_staging(spark, data_dir))
+    return kpi_row_hotspots(published[FACT_TABLE], published[DIM_LOCATION_TABLE])
 
 
-def layout_fact(fact: DataFrame, path: str, keys=("date_key", "picker_key", "location_key"),
-                partitions: int | None = None) -> DataFrame:
-    """Rewrite the fact so each file covers a contiguous date range, sorted within.
+def layout_fact(fact: DataFrame, path: str, keys=("date_key", "picker_key", "location_key")) -> DataFrame:
+    """Rewrite the fact so each file covers a contiguous range of keys, sorted within.
 
-    Range partitioning on the date key gives each task (and so each file) one
-    contiguous slice of dates; sorting within by date, picker and location
-    keeps Parquet min/max statistics tight, so lookups on any of the three
+    Ranges run over all three keys, so that a busy date, or all rows without
+    one, spread over several files. Their number follows the shuffled size.
+    Sorting within by date, picker and location keeps Parquet min/max statistics tight, so lookups on any of the three
     keys skip most row groups. NULL keys sort together, first.
     """
-    n = partitions or fact.sparkSession.sparkContext.defaultParallelism
     order = [F.col(k).asc_nulls_first() for k in keys]
-    (fact.repartitionByRange(n, order[0]).sortWithinPartitions(*order)
+    (fact.repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("errorifexists").parquet(path))
     return fact.sparkSession.read.parquet(path)
 
@@ -276,23 +279,51 @@ def layout_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout_fact(fact, scratch_path(spark, "fact_layout")).select(*FACT_COLUMNS)
 
 
-def merge_picker_dim(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
-    """Upsert the staged log's pickers into the picker dimension and publish the result."""
+#: The folder's tables that grow with each log, and what new members of the dimensions are keyed by.
+GROWING = {"picker_dim": ("picker", "picker_key", ()),
+           "location_dim": ("location", "location_key", ("location_row", "location_id"))}
+
+
+def _growing_root(spark: SparkSession, data_dir: str) -> str:
     create_layers(spark)
-    existing = read_table(spark, data_dir, "picker_dim")
-    staged = staged_rows(spark, data_dir) if staged is None else staged
-    merged = star.merge_dimension(existing, staged, "picker", "picker_key")
-    return publish_tables(spark, {"dw.dim_picker_merged": merged})["dw.dim_picker_merged"]
+    return f"{namespace_location(spark, 'dw')}/growing-{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}"
+
+
+def growing_star(spark: SparkSession, data_dir: str, state: dict) -> dict[str, DataFrame]:
+    """The folder's published fact and dimensions with all that later logs have added to them."""
+    return {name: spark.read.parquet(table_path(data_dir, name)).unionByName(spark.read.parquet(*parts))
+            if (parts := state.get(name)) else read_table(spark, data_dir, name)
+            for name in ("pick_fact", *GROWING)}
+
+
+def merge_members(spark: SparkSession, data_dir: str, staged: DataFrame, names=tuple(GROWING)) -> dict:
+    """Write the staged rows' unseen pickers and locations as additions; return the state that includes them."""
+    root = _growing_root(spark, data_dir)
+    state = read_run(spark, root)
+    tables = growing_star(spark, data_dir, state)
+    for name in names:
+        natural, key, extra = GROWING[name]
+        added = star.new_members(tables[name], staged, natural, key, extra)
+        added = added.select(*[F.col(f.name).cast(f.dataType) for f in tables[name].schema.fields])
+        if not added.isEmpty():
+            path = f"{root}/{name}/{uuid.uuid4().hex}"
+            added.write.mode("errorifexists").parquet(path)
+            state = state | {name: [*state.get(name, []), path]}
+    return state
+
+
+def merge_picker_dim(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
+    """Add the staged log's new pickers to the published picker dimension; existing keys stay."""
+    state = merge_members(spark, data_dir, staged_rows(spark, data_dir) if staged is None else staged, ("picker_dim",))
+    commit_run(spark, _growing_root(spark, data_dir), state)
+    return growing_star(spark, data_dir, state)["picker_dim"]
 
 
 def merge_location_dim(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
-    """Upsert the staged log's location codes into the location dimension and publish it."""
-    create_layers(spark)
-    existing = read_table(spark, data_dir, "location_dim")
-    staged = staged_rows(spark, data_dir) if staged is None else staged
-    merged = star.merge_dimension(existing, staged, "location", "location_key",
-                                  extra=("location_row", "location_id"))
-    return publish_tables(spark, {"dw.dim_location_merged": merged})["dw.dim_location_merged"]
+    """Add the staged log's new location codes to the published location dimension; existing keys stay."""
+    state = merge_members(spark, data_dir, staged_rows(spark, data_dir) if staged is None else staged, ("location_dim",))
+    commit_run(spark, _growing_root(spark, data_dir), state)
+    return growing_star(spark, data_dir, state)["location_dim"]
 
 
 def new_fact_rows(fact: DataFrame, staged: DataFrame, pickers: DataFrame, locations: DataFrame,
@@ -305,46 +336,39 @@ def new_fact_rows(fact: DataFrame, staged: DataFrame, pickers: DataFrame, locati
             .join(pick, "picker", "left").join(loc, "location", "left").join(day, "date", "left")
             .select(*[c for c in FACT_COLUMNS if c != "picking_id"]))
     top = fact.agg(F.max("picking_id")).first()[0] or 0
-    order = [F.col(c).asc_nulls_last() for c in rows.columns]
-    out = dense_index(rows, "picking_id", order, start=int(top) + 1, cast="bigint")
-    return out.select(*FACT_COLUMNS)
+    return dense_index(rows, "picking_id", start=int(top) + 1, cast="bigint").select(*FACT_COLUMNS)
+
 
+def log_fingerprint(raw: DataFrame) -> str:
+    """A name for a log by its rows: the same rows in any order or place have the same name."""
+    row = F.xxhash64(*raw.columns)
+    count, mixed, total = raw.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(row.cast("decimal(20,0)"))).first()
+    return hashlib.sha1(f"{count} {mixed} {total}".encode()).hexdigest()
 
-def append_batch(spark: SparkSession, fact: DataFrame, new_rows_fn, store: str, batch_id: str) -> DataFrame:
-    """Append one batch of fact rows exactly once; return old plus appended rows.
 
-    The batch is written under ``store/batch=<id>`` and committed by Spark's
-    success marker. A rerun of a committed batch writes nothing; a batch cut
-    short by a stop is written again to a fresh attempt folder and the
-    committed attempt is the one read. Existing rows are never rewritten.
+def append_log(spark: SparkSession, data_dir: str, raw: DataFrame) -> dict[str, DataFrame]:
+    """Add a log's pickers, locations and tasks to the folder's published star, once.
+
+    Only the additions are written; one marker file then publishes them all.
+    A log whose rows were loaded before adds nothing, whatever its path. Keys
+    and ids that were given once never change.
     """
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    base = f"{store}/batch={batch_id}"
-    base_path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = base_path.getFileSystem(conf)
-    committed = None
-    if fs.exists(base_path):
-        for status in fs.listStatus(base_path):
-            attempt = status.getPath().toString()
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt + "/_SUCCESS")):
-                committed = attempt
-                break
-    if committed is None:
-        committed = f"{base}/attempt={scratch_path(spark, 'a').rsplit('/', 1)[-1]}"
-        new_rows_fn().write.mode("errorifexists").parquet(committed)
-    appended = spark.read.parquet(committed).select(*FACT_COLUMNS)
-    return fact.select(*FACT_COLUMNS).unionByName(appended)
+    root = _growing_root(spark, data_dir)
+    name = log_fingerprint(raw)
+    state = read_run(spark, root)
+    if name not in state.get("logs", []):
+        staged = materialize(cleaning.clean_picking(raw), "staged_rows")
+        state = merge_members(spark, data_dir, staged)
+        tables = growing_star(spark, data_dir, state)
+        path = f"{root}/pick_fact/{uuid.uuid4().hex}"
+        rows = new_fact_rows(tables["pick_fact"], staged, tables["picker_dim"], tables["location_dim"],
+                             read_table(spark, data_dir, "date_dim"))
+        rows.write.mode("errorifexists").parquet(path)
+        state = state | {"pick_fact": [*state.get("pick_fact", []), path], "logs": [*state.get("logs", []), name]}
+        commit_run(spark, root, state)
+    return growing_star(spark, data_dir, state)
 
 
 def append_log_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the log's pickers and locations, then append its tasks to the fact once."""
-    fact = read_table(spark, data_dir, "pick_fact")
-    staged = materialized_staging(spark, data_dir)
-    pickers = merge_picker_dim(spark, data_dir, staged)
-    locations = merge_location_dim(spark, data_dir, staged)
-    dates = read_table(spark, data_dir, "date_dim")
-    batch = hashlib.sha1(table_path(data_dir, "pick_log").encode()).hexdigest()[:16]
-    store = f"{work_root(spark)}/fact_appends"
-    return append_batch(spark, fact, lambda: new_fact_rows(fact, staged, pickers, locations, dates),
-                        store, batch)
+    """Merge the log's pickers and locations, then append its tasks to the published fact once."""
+    return append_log(spark, data_dir, raw_log(spark, data_dir))["pick_fact"].select(*FACT_COLUMNS)

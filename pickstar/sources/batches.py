@@ -49,11 +49,13 @@ def write_batch_once(df: DataFrame, store: str, batch_id) -> str:
 def read_batches(spark: SparkSession, store: str, schema) -> DataFrame:
     """All committed rows of a batch store, with ``batch`` as a column.
 
-    Attempt folders that never committed hold only hidden temporary files,
-    which Parquet discovery skips, so they contribute no rows.
+    Each batch counts with the one attempt that has a success marker. Files
+    of an attempt that was stopped on the way are never read.
     """
     fs, base, _ = _fs(spark, store)
-    if not fs.exists(base):
+    batches = [s.getPath().toString() for s in fs.listStatus(base)] if fs.exists(base) else []
+    paths = [p for p in (committed_attempt(spark, b) for b in batches) if p]
+    if not paths:
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("bigint"))
-    df = spark.read.option("basePath", store).parquet(store)
+    df = spark.read.option("basePath", store).parquet(*paths)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col("batch").cast("bigint"))

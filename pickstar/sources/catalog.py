@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +37,48 @@ def _point_table(spark: SparkSession, table: str, path: str) -> None:
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
 
 
+def read_run(spark: SparkSession, root: str) -> dict:
+    """What the newest complete run under ``root`` has published, or an empty dictionary."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(f"{root}/_runs")
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = sorted((s.getPath().getName() for s in fs.listStatus(folder)), reverse=True) if fs.exists(folder) else []
+    newest = next((n for n in names if n.endswith(".json")), None)
+    return json.loads(spark.read.text(f"{root}/_runs/{newest}", wholetext=True).first()[0]) if newest else {}
+
+
+def commit_run(spark: SparkSession, root: str, state: dict) -> None:
+    """Publish ``state`` in one step: the rename of a complete marker file."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    name = f"{root}/_runs/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    part, final = hadoop.Path(name + ".part"), hadoop.Path(name + ".json")
+    fs = part.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = fs.create(part, False)
+    out.write(bytearray(json.dumps(state).encode()))
+    out.close()
+    if not fs.rename(part, final):
+        raise OSError(f"could not publish {final}")
+
+
+def published_tables(spark: SparkSession, tables: list[str]) -> dict[str, DataFrame]:
+    """The named tables as the newest run published them, all from that run or earlier ones it kept."""
+    state = read_run(spark, namespace_location(spark, "dw"))
+    return {t: spark.read.parquet(state[t]) for t in tables}
+
+
+def follow_newest_run(spark: SparkSession) -> None:
+    """Point the catalog's tables at the newest run, also after a stop in the middle of that."""
+    for table, path in read_run(spark, namespace_location(spark, "dw")).items():
+        _point_table(spark, table, path)
+
+
 def publish_tables(spark: SparkSession, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write several tables, then switch them all to the new data together.
 
-    Each run writes every table to a fresh version folder first; only after
-    all writes succeed are the catalog entries pointed at the new folders, a
-    metadata-only step. A run stopped before the switch leaves the published
-    tables untouched, and a rerun publishes a complete, consistent set.
+    Each run writes every table to a fresh version folder first. Then one
+    marker file switches to all of them at once: ``published_tables`` reads
+    through it and never mixes runs. The catalog's tables follow it one by
+    one; if a run stops in between, ``follow_newest_run`` completes the step.
     Earlier version folders are left in place for a retention job.
     """
     paths = {}
@@ -49,6 +86,8 @@ def publish_tables(spark: SparkSession, frames: dict[str, DataFrame]) -> dict[st
         path = _version_path(spark, table)
         df.write.mode("errorifexists").parquet(path)
         paths[table] = path
+    root = namespace_location(spark, "dw")
+    commit_run(spark, root, read_run(spark, root) | paths)
     for table, path in paths.items():
         _point_table(spark, table, path)
     return {table: spark.table(table) for table in frames}

@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of raw picking-log files.
 
 Each job runs with ``availableNow`` by default: it processes every file
-present, in micro-batches of ``max_files`` files, then stops; run it again
+present, in micro-batches of about ``BATCH_BYTES`` or of ``max_files`` files, then stops; run it again
 (or with a processing-time trigger) to pick up files that land later. The
 checkpoint folder records which files each batch holds, so after a stop the
 same batch is replayed with the same rows, and the batch sinks skip batches
@@ -26,10 +26,15 @@ from pickstar.schemas import RAW_COLUMNS, RAW_SCHEMA
 from pickstar.sources.batches import read_batches, write_batch_once
 
 
+#: Size of the log files that one micro-batch takes on.
+BATCH_BYTES = 32 << 30
+
+
 def read_log_stream(spark: SparkSession, folder: str, pattern: str | None = None,
-                    max_files: int = 1) -> DataFrame:
+                    max_files: int | None = None) -> DataFrame:
     """The raw log files of ``folder`` as a stream of 18 text columns."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(RAW_SCHEMA)
+    reader = reader.option("maxFilesPerTrigger", max_files) if max_files else reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     df = reader.parquet(folder)
@@ -60,7 +65,7 @@ KEPT_SCHEMA = ("location string, volume decimal(28,10), picker string, calday ti
 
 
 def stage_stream(spark: SparkSession, folder: str, store: str, checkpoint: str, pattern: str | None = None,
-                 max_files: int = 1, strict: bool = True) -> DataFrame:
+                 max_files: int | None = None, strict: bool = True) -> DataFrame:
     """Stage the log as it lands; return the staging rows over everything read so far."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(_kept(batch), store, batch_id)
@@ -85,7 +90,7 @@ def finish_staging(kept: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def _keyed_stats_stream(spark: SparkSession, folder: str, store: str, checkpoint: str, keys: list,
-                        pattern: str | None, max_files: int) -> DataFrame:
+                        pattern: str | None, max_files: int | None) -> DataFrame:
     """Running count and duration sum per key; each batch stores only the keys it changed."""
     rows = _kept(read_log_stream(spark, folder, pattern, max_files)).withColumn(
         "duration_sec", cleaning.rounded_seconds())
@@ -108,7 +113,7 @@ def _keyed_stats_stream(spark: SparkSession, folder: str, store: str, checkpoint
 
 
 def daily_stats_stream(spark: SparkSession, folder: str, store: str, checkpoint: str,
-                       pattern: str | None = None, max_files: int = 1) -> DataFrame:
+                       pattern: str | None = None, max_files: int | None = None) -> DataFrame:
     """Running tasks and rounded mean duration per start date."""
     latest = _keyed_stats_stream(spark, folder, store, checkpoint, [("date", F.to_date("start_time"))],
                                  pattern, max_files)
@@ -116,7 +121,7 @@ def daily_stats_stream(spark: SparkSession, folder: str, store: str, checkpoint:
 
 
 def hourly_row_load_stream(spark: SparkSession, folder: str, store: str, checkpoint: str,
-                           pattern: str | None = None, max_files: int = 1, strict: bool = True) -> DataFrame:
+                           pattern: str | None = None, max_files: int | None = None, strict: bool = True) -> DataFrame:
     """Tasks and rounded mean duration per warehouse row and start hour."""
     keys = [("location_row", cleaning.location_part("location", 4, 2, strict)),
             ("window_start", F.date_trunc("hour", F.col("start_time")).cast("timestamp_ntz"))]
@@ -126,7 +131,7 @@ def hourly_row_load_stream(spark: SparkSession, folder: str, store: str, checkpo
 
 
 def picker_sessions_stream(spark: SparkSession, folder: str, store: str, checkpoint: str,
-                           pattern: str | None = None, max_files: int = 1, gap_minutes: int = 30) -> DataFrame:
+                           pattern: str | None = None, max_files: int | None = None, gap_minutes: int = 30) -> DataFrame:
     """Work sessions per picker: a task starting ``gap_minutes`` or more after the previous start opens a new one.
 
     Spark merges session windows that touch, so the window gap is one

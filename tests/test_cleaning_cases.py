@@ -119,6 +119,18 @@ def test_hotspot_thresholds(spark):
     assert (out[0].location_id, str(out[0].avg_row_duration_sec), str(out[0].deviation_from_row)) == (1, "54.55", "-44.55")
 
 
+def test_hotspot_ties_and_merged_codes(spark):
+    # Slot 3 is stored under two codes with 30 tasks each; slots 1 and 2 tie, and only the smaller one fits.
+    tasks = [(1, 20)] * 50 + [(2, 20)] * 50 + [(3, 40)] * 30 + [(4, 60)] * 30
+    fact = spark.createDataFrame(tasks, "location_key bigint, duration_sec int")
+    loc = spark.createDataFrame([(1, "WH-01-001-1", 1, 1), (2, "WH-01-002-1", 1, 2), (3, "WH-01-003-1", 1, 3),
+                                 (4, "wh-01-003-1", 1, 3)],
+                                "location_key bigint, location string, location_row int, location_id int")
+    out = kpis.kpi_row_hotspots(fact, loc, n=2).collect()
+    assert [(r.location_id, r.tasks, str(r.avg_duration_sec), str(r.deviation_from_row)) for r in out] == [
+        (3, 60, "50.00", "18.75"), (1, 50, "20.00", "-11.25")]
+
+
 def test_parsers(spark):
     from pickstar.functions.parsing import parse_comma_decimal, parse_plain_decimal, parse_timestamp
     df = spark.createDataFrame([("1.234,5", "1,5", "2023-02-30 10:00:00"), ("0,015", "12.0", "2024-01-01"),

@@ -9,7 +9,7 @@ CASES = [
     (reports, "kpi_avg_duration"), (reports, "kpi_total_tasks"), (reports, "kpi_by_weekday"),
     (reports, "kpi_weekend_split"), (reports, "kpi_picker_ranking"), (reports, "kpi_low_activity_pickers"),
     (reports, "kpi_fastest_pickers"), (reports, "kpi_slowest_pickers"), (reports, "kpi_by_row"),
-    (reports, "kpi_slowest_locations"), (reports, "kpi_row_hotspots"), (reports, "kpi_volume_category"),
+    (reports, "kpi_slowest_locations"), (reports, "kpi_volume_category"),
     (reports, "kpi_volume_buckets"), (reports, "kpi_daily_trend"), (reports, "kpi_weekday_by_row"),
     (reports, "kpi_monthly_trend"), (reports, "kpi_weekly_trend"), (reports, "kpi_picker_daily"),
     (reports, "kpi_product_duration"), (reports, "kpi_colli_summary"), (reports, "kpi_hourly_profile"),

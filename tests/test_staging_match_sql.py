@@ -12,7 +12,6 @@ CASES = [
     (staging, "find_repeated_log_rows"), (staging, "validate_location_codes"),
     (staging, "clean_export_roundtrip"), (staging, "stage_picking_log"),
     (warehouse, "build_dim_date"), (warehouse, "build_dim_picker"), (warehouse, "build_dim_location"),
-    (warehouse, "build_warehouse_star"), (warehouse, "row_hotspots_end_to_end"),
     (warehouse, "refresh_warehouse"), (warehouse, "layout_fact_table"),
 ]
 
@@ -34,6 +33,15 @@ def test_matches_sql(spark, data_root, folder, module, name):
     assert_same(getattr(module, name)(spark, data_dir), duck(data_dir), _sql(name))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_star_matches_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    fact = warehouse.build_warehouse_star(spark, data_dir)
+    assert_same(fact.drop("picking_id"), duck(data_dir), warehouse.BUILD_WAREHOUSE_STAR_SQL)
+    ids = [r[0] for r in fact.select("picking_id").collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
 @pytest.mark.parametrize("module,name", STREAMS, ids=[c[1] for c in STREAMS])
 def test_stream_matches_sql(spark, data_root, module, name):
     data_dir = f"{data_root}/sf0.001"

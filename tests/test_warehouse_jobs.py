@@ -62,6 +62,7 @@ def test_merge_dimensions_keep_keys(spark, sf_dir):
     new = {r.picker_key: r.picker for r in merged.collect()}
     assert all(new[k] == v for k, v in old.items())
     added = sorted((k, v) for k, v in new.items() if k not in old)
+    assert rows_of(warehouse.merge_picker_dim(spark, sf_dir)) == rows_of(merged)
     top = max(old)
     assert [k for k, _ in added] == list(range(top + 1, top + 1 + len(added)))
     assert [v for _, v in added] == sorted(v for _, v in added)
@@ -108,7 +109,7 @@ def test_stream_restart_gives_batch_result(spark, data_root):
     files = sorted(f for f in os.listdir(src) if f.startswith("log"))
     for f in files[:2]:
         shutil.copy(os.path.join(src, f), os.path.join(flat, f))
-    jobs.daily_stats_stream(spark, flat, f"{store}/d", f"{ckpt}/d")
+    jobs.daily_stats_stream(spark, flat, f"{store}/d", f"{ckpt}/d", max_files=1)
     jobs.stage_stream(spark, flat, f"{store}/s", f"{ckpt}/s")
     for f in files[2:]:
         shutil.copy(os.path.join(src, f), os.path.join(flat, f))
@@ -118,4 +119,3 @@ def test_stream_restart_gives_batch_result(spark, data_root):
     assert rows_of(staged) == rows_of(batch_staged)
     want = batch_staged.groupBy("date").agg(F.count(F.lit(1)).alias("tasks")).collect()
     assert {r.date: r.tasks for r in daily.collect()} == {r.date: r.tasks for r in want}
-    assert streams.LOG_FILES == "pick_log.parquet"
