@@ -1,9 +1,9 @@
 """Find copies of benchmark items in documents, also edited or paraphrased ones.
 
-Word n-grams that a document shares with an item are seeds. Where one of the
-item's rarer seeds lies in a document, the words around it are aligned with
-the item by the Smith-Waterman recursion, and the score tells how much of the
-item is there in order.
+Word n-grams that a document shares with an item are seeds. Where a seed lies
+in a document, the words around it are aligned with the item by the
+Smith-Waterman recursion, and the score tells how much of the item is there in
+order. Only passages whose words prove that the score stays too low are left out.
 """
 
 from __future__ import annotations
@@ -16,18 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickstar.llm.tables import read_table
-from pickstar.llm.words import ALPHANUMERIC, find_words, hash_words, prefix_sums, span_hash, text_slices
-from pickstar.session import materialize
+from pickstar.llm.words import ALPHANUMERIC, find_words, hash_words, mix, prefix_sums, span_hash, text_slices
 
 #: Words in a seed.
 SEED = 3
 #: Least part of an item that must be found for a document to count as contaminated.
 LEAST_FOUND = 0.5
-#: Share of an item's seeds, the rarest in the corpus, that may start an alignment.
-RARE_SHARE = 0.5
 MATCH, MISMATCH, GAP = 1.0, 0.5, 0.5
 #: Benchmark items that are looked for in one pass; more take more passes.
 ITEMS_AT_ONCE = 50_000
+#: Passages whose words are looked up together, and passages that are aligned together.
+PASSAGES_AT_ONCE, ALIGNED_AT_ONCE = 4096, 128
 
 
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
@@ -57,12 +56,40 @@ def _word_hashes(texts: list[str]) -> list[np.ndarray]:
     return found
 
 
-def _passages(docs: DataFrame, seeds: np.ndarray, seed_item: np.ndarray, lengths: np.ndarray) -> DataFrame:
-    """The words around every seed, one row for each run of seeds of an item in a document."""
+def _of_item(words: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """One number for each pair of a word and an item."""
+    return mix(words + mix(item.astype(np.uint64) + np.uint64(1)))
+
+
+def score_limits(words: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """A score that the alignment of each passage [low, high) with its item can't exceed.
+
+    An aligned word of the passage gains a match at most if the item has the
+    word, and costs a mismatch or a gap if not. The best run of words under
+    these values bounds the score. ``known`` has the sorted words of all items.
+    """
+    size = high - low
+    first = np.cumsum(size) - size
+    passage = np.repeat(np.arange(len(size)), size)
+    key = _of_item(words[np.arange(len(passage)) + (low - first)[passage]], item[passage])
+    met = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key
+    value = np.where(met, MATCH, -min(MISMATCH, GAP))
+    # Every passage lies lower than all before it, so the running minimum starts anew with each.
+    after = np.cumsum(value) - passage * (2.0 * MATCH * (len(value) + 1))
+    return np.maximum.reduceat(after - np.minimum.accumulate(after - value), first)
+
+
+def _aligned(docs: DataFrame, items: list[np.ndarray], grams: list[np.ndarray], least_found: float) -> DataFrame:
+    """``doc_id``, ``item`` and ``found`` of the passages around seeds that hold at least ``least_found`` of an item."""
+    seeds, seed_item = np.concatenate(grams), np.repeat(np.arange(len(grams)), [len(g) for g in grams])
     hashes = np.unique(seeds)
     order = np.argsort(seeds, kind="stable")
     bounds = np.append(np.searchsorted(seeds[order], hashes), len(seeds))
     owner = seed_item[order]
+    lengths = np.array([len(w) for w in items])
+    known = np.unique(_of_item(np.concatenate(items), np.repeat(np.arange(len(items)), lengths)))
+    # An alignment with more skipped words than this scores too low, so none that counts reaches further from its seed.
+    reach = lengths + np.ceil(lengths * max(MATCH - least_found, 0) / GAP).astype(np.int64)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,18 +113,26 @@ def _passages(docs: DataFrame, seeds: np.ndarray, seed_item: np.ndarray, lengths
                                 | (spot[1:] - spot[:-1] > lengths[item[1:]]))
                 begin = np.flatnonzero(new)
                 finish = np.append(begin[1:], len(item))
-                text_start = np.searchsorted(row, row[spot[begin]])
-                text_end = np.searchsorted(row, row[spot[begin]], side="right")
-                low = np.maximum(spot[begin] - lengths[item[begin]], text_start)
-                high = np.minimum(spot[finish - 1] + SEED + lengths[item[begin]], text_end)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(first + row[spot[begin]])), pa.array(item[begin]),
-                    pa.array([np.unique(grams[spot[b:f]]).view(np.int64) for b, f in zip(begin, finish, strict=True)],
-                             pa.list_(pa.int64())),
-                    pa.array([words[a:b].tobytes() for a, b in zip(low, high, strict=True)], pa.binary())],
-                    names=["doc_id", "item", "seeds", "words"])
-
-    return docs.mapInArrow(search, f"doc_id {dict(docs.dtypes)['doc_id']}, item long, seeds array<long>, words binary")
+                text = row[spot[begin]]
+                low = np.maximum(spot[begin] - reach[item[begin]], np.searchsorted(row, text))
+                high = np.minimum(spot[finish - 1] + SEED + reach[item[begin]], np.searchsorted(row, text, side="right"))
+                item = item[begin]
+                limit = np.concatenate([score_limits(words, low[k:k + PASSAGES_AT_ONCE], high[k:k + PASSAGES_AT_ONCE],
+                                                     item[k:k + PASSAGES_AT_ONCE], known)
+                                        for k in range(0, len(item), PASSAGES_AT_ONCE)])
+                keep = np.flatnonzero(limit / lengths[item] >= least_found)
+                keep = keep[np.argsort((high - low)[keep], kind="stable")]
+                found = np.zeros(len(keep))
+                for k in range(0, len(keep), ALIGNED_AT_ONCE):
+                    part = keep[k:k + ALIGNED_AT_ONCE]
+                    found[k:k + ALIGNED_AT_ONCE] = align([items[i] for i in item[part]],
+                                                         [words[a:b] for a, b in zip(low[part], high[part], strict=True)]
+                                                         ) / lengths[item[part]]
+                keep, found = keep[found >= least_found], found[found >= least_found]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first + text[keep])), pa.array(item[keep]),
+                                                  pa.array(found)], names=["doc_id", "item", "found"])
+
+    return docs.mapInArrow(search, f"doc_id {dict(docs.dtypes)['doc_id']}, item long, found double")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_found: float = LEAST_FOUND) -> DataFrame:
@@ -122,35 +157,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_found: float = LEAST
                  if len(w) >= SEED else np.zeros(0, np.uint64) for w in words]
         if not sum(map(len, grams)):
             continue
-        lengths = np.array([len(w) for w in words])
-        passages = materialize(_passages(source, np.concatenate(grams), np.repeat(np.arange(len(grams)), [len(g) for g in grams]),
-                                         lengths), "passages")
-        # How many passages hold each seed: a row for each word n-gram of the benchmark at most.
-        counted = passages.select(F.explode("seeds").alias("seed")).groupBy("seed").count().toArrow()
-        often = dict(zip(counted["seed"].to_pylist(), counted["count"].to_pylist(), strict=True))
-        rare = []
-        for g in grams:
-            counts = np.array([often.get(s, 0) for s in g.view(np.int64).tolist()])
-            limit = np.sort(counts)[int((len(counts) - 1) * RARE_SHARE)] if len(counts) else 0
-            rare.append({s for s, c in zip(g.view(np.int64).tolist(), counts.tolist(), strict=True) if c <= limit})
-
-        def score(batches: Iterator[pa.RecordBatch], words=words, rare=rare, lengths=lengths) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                item = batch.column(1).to_pylist()
-                keep = [r for r, s in enumerate(batch.column(2).to_pylist()) if not rare[item[r]].isdisjoint(s)]
-                keep.sort(key=lambda r: lengths[item[r]])
-                held = batch.column(3)
-                share = np.zeros(len(keep))
-                for at in range(0, len(keep), 128):
-                    part = keep[at:at + 128]
-                    share[at:at + 128] = align([words[item[r]] for r in part],
-                                               [np.frombuffer(held[r].as_py(), np.uint64) for r in part]) / [
-                        lengths[item[r]] for r in part]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(keep, pa.int64())), pa.array([item[r] for r in keep], pa.int64()),
-                                                  pa.array(share)], names=["doc_id", "item", "found"])
-
-        scored = (passages.mapInArrow(score, f"doc_id {dict(docs.dtypes)['doc_id']}, item long, found double")
-                  .where(F.col("found") >= least_found))
+        scored = _aligned(source, words, grams, least_found)
         names = spark.createDataFrame(pa.table({"item": pa.array(range(len(words))), "item_id": block["item_id"]}))
         found = found.unionAll(scored.join(names, "item").groupBy("doc_id", "item_id").agg(F.max("found").alias("found")))
     return found.groupBy("doc_id", "item_id").agg(F.max("found").alias("found"))

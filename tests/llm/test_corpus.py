@@ -178,6 +178,19 @@ def test_leaks(spark, docs, none):
     assert decontamination.find_leaks(none, benchmark).count() == decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_many_edits(spark):
+    rng = random.Random(9)
+    item = [f"w{k}" for k in range(40)]
+    edited = [f"new{k}" if k % 5 == 4 else w for k, w in enumerate(item)]  # 16 of 38 seeds stay
+    spread = [x for k, w in enumerate(item) for x in ([w, f"more{k}"] if k % 2 and k < 36 else [w])]  # all seeds at the end
+    texts = [" ".join([prose(rng, 50), *part, prose(rng, 50)]) for part in (edited, spread, item, item, item[:22], item[:18])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.found for r in decontamination.find_leaks(docs, benchmark).collect()}
+    # The last replaced word ends the copy, so seven replaced words lie inside.
+    assert found == pytest.approx({0: (32 - 3.5) / 40, 1: (40 - 9) / 40, 2: 1, 3: 1, 4: 22 / 40})
+
+
 def test_secrets(spark, docs):
     part = lambda x: base64.urlsafe_b64encode(x).rstrip(b"=").decode()
     token = f'{part(json.dumps({"alg": "none", "typ": "x"}).encode())}.{part(b"made up")}.{part(b"signature")}'
