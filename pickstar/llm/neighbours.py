@@ -3,7 +3,8 @@
 Several tables cut space into cells by random projections. A query visits, in
 each table, its own cell and then the neighbouring ones in the order in which
 they are likely to hold its neighbours. Within the visited cells all vectors
-are ranked by exact distance, and the tables' best are merged.
+are ranked by exact distance, and the tables' best are merged. A query whose
+cells hold too few vectors is compared with all vectors instead.
 
 Equal vectors are indexed once, with the few smallest ids that any result can
 hold. A crowded cell is split into blocks of vectors and of queries.
@@ -104,8 +105,29 @@ def _rank(most: int):
     return rank
 
 
+def _rank_cells(entries: DataFrame, blocks: DataFrame, members: DataFrame, most: int) -> DataFrame:
+    """The ``most`` nearest vectors for each query among those that share a cell with it, with their ids."""
+    own = F.pmod(F.xxhash64("owner"), F.when(F.col("is_query"), F.col("query_blocks")).otherwise(F.col("blocks")))
+    other = F.when(F.col("is_query"), F.col("blocks")).otherwise(F.col("query_blocks"))
+    dealt = (entries.join(blocks, "cell").withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), other - 1))})
+             .select("cell", "owner", "is_query", F.when(F.col("is_query"), F.col("other")).otherwise(F.col("own")).alias("block"),
+                     F.when(F.col("is_query"), F.col("own")).otherwise(F.col("other")).alias("query_block")))
+    ranked = (dealt.join(members.select("owner", "vector"), "owner").groupBy("cell", "block", "query_block")
+              .applyInArrow(_rank(most), "query long, owner long, score double")
+              .groupBy("query", "owner").agg(F.min("score").alias("score")))
+    best = Window.partitionBy("query").orderBy("score", "owner")
+    return (ranked.withColumn("place", F.row_number().over(best)).where(F.col("place") <= most)
+            .join(members.select("owner", "ids"), "owner").select("query", "score", "ids"))
+
+
+def _count_blocks(entries: DataFrame) -> DataFrame:
+    """In how many blocks the vectors and the queries of each cell are compared; cells without either are left out."""
+    return entries.groupBy("cell").agg(F.ceil(F.count_if(~F.col("is_query")) / BLOCK).alias("blocks"),
+                                       F.ceil(F.count_if("is_query") / BLOCK).alias("query_blocks")).where("blocks * query_blocks > 0")
+
+
 def nearest(vectors: DataFrame, queries: Column, top: int = 10, probes: int = PROBES) -> DataFrame:
-    """The ``top`` nearest other rows that were found for each row where ``queries`` holds.
+    """The ``top`` nearest other rows that were found for each row where ``queries`` holds; fewer only if there are no more.
 
     ``vectors`` has an integer ``vec_id`` and an array ``embedding``; other
     columns are left alone. Returns ``query_id``, ``rank`` (from 1), ``vec_id``
@@ -149,19 +171,17 @@ def nearest(vectors: DataFrame, queries: Column, top: int = 10, probes: int = PR
     placed = members.select("owner", "vector").mapInArrow(place(0), "owner long, cell long")
     probed = asked.select(F.col("query").alias("owner"), "vector").distinct().mapInArrow(place(probes), "owner long, cell long")
     entries = materialize(placed.withColumn("is_query", F.lit(False)).unionAll(probed.withColumn("is_query", F.lit(True))), "cells")
-    sizes = entries.groupBy("cell").agg(F.ceil(F.count_if(~F.col("is_query")) / BLOCK).alias("blocks"),
-                                        F.ceil(F.count_if("is_query") / BLOCK).alias("query_blocks")).where("blocks * query_blocks > 0")
-    own = F.pmod(F.xxhash64("owner"), F.when(F.col("is_query"), F.col("query_blocks")).otherwise(F.col("blocks")))
-    other = F.when(F.col("is_query"), F.col("blocks")).otherwise(F.col("query_blocks"))
-    dealt = (entries.join(sizes, "cell").withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), other - 1))})
-             .select("cell", "owner", "is_query", F.when(F.col("is_query"), F.col("other")).otherwise(F.col("own")).alias("block"),
-                     F.when(F.col("is_query"), F.col("own")).otherwise(F.col("other")).alias("query_block")))
-    ranked = (dealt.join(members.select("owner", "vector"), "owner").groupBy("cell", "block", "query_block")
-              .applyInArrow(_rank(top + 1), "query long, owner long, score double")
-              .groupBy("query", "owner").agg(F.min("score").alias("score")))
-    best = Window.partitionBy("query").orderBy("score", "owner")
-    ranked = ranked.withColumn("place", F.row_number().over(best)).where(F.col("place") <= top + 1)
-    found = (ranked.join(members.select("owner", F.explode("ids").alias("vec_id")), "owner")
+    ranked = materialize(_rank_cells(entries, _count_blocks(entries), members, top + 1), "ranked")
+    full = ranked.groupBy("query").agg(F.sum(F.size("ids")).alias("n")).where(F.col("n") > top)
+    short = materialize(asked.select("query", F.size("vector").cast("long").alias("cell")).distinct().join(full, "query", "left_anti"),
+                        "short-queries")
+    if not short.isEmpty():
+        # All vectors of one length are one cell here.
+        entries = (members.select("owner", F.size("vector").cast("long").alias("cell"), F.lit(False).alias("is_query"))
+                   .unionAll(short.select("query", "cell", F.lit(True))))
+        ranked = (ranked.join(short, "query", "left_anti")
+                  .unionAll(_rank_cells(entries, F.broadcast(_count_blocks(entries)), members, top + 1)))
+    found = (ranked.select("query", "score", F.explode("ids").alias("vec_id"))
              .join(asked.select("query_id", "query"), "query").where("vec_id != query_id"))
     final = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= top)

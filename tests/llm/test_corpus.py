@@ -165,6 +165,20 @@ def test_neighbours(spark):
     assert neighbours.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_of_lone_vectors(spark):
+    rng = np.random.default_rng(6)
+    far = rng.normal(size=(20, 8)) * 30
+    vectors = [*enumerate([*far, *rng.normal(size=(300, 8))]), *enumerate(rng.normal(size=(8, 4)) ** 5, 1000)]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in vectors], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(frame, (F.col("vec_id") < 20) | (F.col("vec_id") >= 1000)).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert {q: len(near) for q, near in found.items()} == {**dict.fromkeys(range(20), 10), **dict.fromkeys(range(1000, 1008), 7)}
+    table = dict(vectors)
+    for q in range(1000, 1008):
+        assert found[q] == sorted(set(range(1000, 1008)) - {q}, key=lambda i: math.dist(table[q], table[i]))
+
+
 def test_leaks(spark, docs, none):
     rng = random.Random(8)
     items = [prose(rng, 40) for _ in range(5)]
