@@ -9,10 +9,10 @@ hold a key encoding whose nested lengths add up exactly.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import json
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,10 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]{32,}")
 #: Three base64url parts; a JSON object in base64 starts with "ey".
 SIGNED = re.compile(rb"(?<![A-Za-z0-9_-])ey[A-Za-z0-9_-]{6,}\.[A-Za-z0-9_-]{4,}\.[A-Za-z0-9_-]*")
-#: A blob that starts like a DER sequence or an OpenSSH key; it may be wrapped over lines.
-BLOB = re.compile(rb"(?<![A-Za-z0-9+/])(?:M[A-P]|b3Bl)[A-Za-z0-9+/]{22,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: The first line of a blob that starts like a DER sequence or an OpenSSH key; a written-out line break may precede it.
+BLOB = re.compile(rb"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))(?:M[A-P]|b3Bl)[A-Za-z0-9+/]{22,}")
+#: A further line of a blob, after a line break that may be indented or written out as in JSON strings.
+NEXT_LINE = re.compile(rb"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*([A-Za-z0-9+/]+)")
 HEX_BLOB = re.compile(rb"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{46,}")
 
 KINDS = ("assign", "access", "hex", "signed_token", "private_key")
@@ -87,28 +89,45 @@ def is_signed_token(token: bytes) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def _blob_end(match: re.Match, in_hex: bool) -> int | None:
-    """Where the key inside a candidate ends in the text, or None if there is no key."""
-    text = match[0]
-    marks = text if in_hex else re.sub(rb"[\r\n=]", b"", text)
-    per_byte = 2 if in_hex else 4 / 3
-    try:
-        data = bytes.fromhex(text[:len(text) // 2 * 2].decode()) if in_hex else \
-            base64.b64decode(marks[:len(marks) // 4 * 4] + (marks[len(marks) // 4 * 4:] + b"==")[:4] * (len(marks) % 4 > 1))
-    except (ValueError, binascii.Error):
-        return None
-    size = key_size(data)
-    if size is None:
-        return None
-    need, at = -int(-size * per_byte // 1), 0
-    for at, byte in enumerate(text):
-        need -= byte not in b"\r\n="
-        if not need:
-            break
-    at += 1
-    while at < len(text) and text[at] == 0x3D:
-        at += 1
-    return match.start() + at
+def _starts_key(data: bytes) -> bool:
+    """Whether a key encoding can start like this: with its fixed name, or a sequence with a version."""
+    if data.startswith(_OPENSSH):
+        return True
+    at = 2 + (data[1] & 0x7F if data[1] >= 0x80 else 0)
+    return data[0] == 0x30 and data[at:at + 2] == b"\x02\x01"
+
+
+def _base64_keys(data: bytes) -> Iterator[tuple[int, int]]:
+    """Start and end of every base64 key; its lines may be indented or joined by written-out line breaks."""
+    at = 0
+    while match := BLOB.search(data, at):
+        at = match.end()
+        if not _starts_key(base64.b64decode(match[0][:24])):
+            continue
+        lines = [match.span()]
+        while more := NEXT_LINE.match(data, lines[-1][1]):
+            lines.append(more.span(1))
+        marks = b"".join(data[start:end] for start, end in lines)
+        size = key_size(base64.b64decode(marks + b"A" * (-len(marks) % 4))[:len(marks) * 3 // 4])
+        if size is None:
+            continue
+        need = -(-size * 4 // 3)
+        for start, end in lines:
+            if need <= end - start:
+                break
+            need -= end - start
+        at = start + need
+        while data[at:at + 1] == b"=":
+            at += 1
+        yield match.start(), at
+
+
+def _hex_keys(data: bytes) -> Iterator[tuple[int, int]]:
+    """Start and end of every key in hex digits."""
+    for match in HEX_BLOB.finditer(data):
+        size = key_size(bytes.fromhex(match[0][:len(match[0]) // 2 * 2].decode()))
+        if size is not None:
+            yield match.start(), match.start() + 2 * size
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
@@ -118,8 +137,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     found += [(m.start(), m.end(), 1) for m in ACCESS.finditer(data) if len(m[0]) >= 16]
     found += [(m.start(), m.end(), 2) for m in HEX.finditer(data)]
     found += [(m.start(), m.end(), 3) for m in SIGNED.finditer(data) if is_signed_token(m[0])]
-    for pattern, in_hex in ((BLOB, False), (HEX_BLOB, True)):
-        found += [(m.start(), end, 4) for m in pattern.finditer(data) if (end := _blob_end(m, in_hex))]
+    found += [(start, end, 4) for keys in (_base64_keys, _hex_keys) for start, end in keys(data)]
     found.sort(key=lambda x: (x[0], x[2], x[1]))
     if found and not data.isascii():
         places, at, chars = {}, 0, 0

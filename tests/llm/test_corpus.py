@@ -219,6 +219,16 @@ def test_secrets(spark, docs):
     assert secrets.scan_secrets(docs).where("size(spans) > 0").count() == 0
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", " \r\n\t", "\\n", "\\r\\n", "\\\\n"])
+def test_wrapped_private_keys(line_break):
+    # Made up for the test: nested lengths of a key, but no real key.
+    key = base64.b64encode(b"\x30\x81\x93\x02\x01\x00" + (b"\x02\x0e" + bytes(range(14))) * 9).decode()
+    lines = line_break.join(key[k:k + 64] for k in range(0, len(key), 64))
+    text = f"key: |{line_break}BEGIN-{line_break}{lines}{line_break}-END{line_break}MANAGERSANDTHEIRDEPARTMENTS{line_break}{lines}{line_break}more"
+    assert [text[s:e] for s, e, kind in secrets.find_secrets(text) if kind == "private_key"] == [lines, lines]
+    assert lines not in secrets.redact(text)
+
+
 def test_encoding(docs, none):
     from tokenizers import Tokenizer
 
