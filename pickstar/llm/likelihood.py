@@ -288,7 +288,8 @@ def text_likelihood(docs: DataFrame, vocabulary: bytes, learn: Column) -> DataFr
         for k, table in enumerate(merged_batches(batches)):
             if not table.num_rows:
                 continue
-            number = np.array([TaskContext.get().partitionId() << 32 | k])
+            task = TaskContext.get().partitionId()
+            number = np.array([task << 32 | k])
             w = _words(table)
             spelled = lattice.score(w.data, w.start, w.length, w.group).astype(np.float32)
             learns = table["learn"].to_numpy()
@@ -305,8 +306,10 @@ def text_likelihood(docs: DataFrame, vocabulary: bytes, learn: Column) -> DataFr
                                          w.row[rows].astype(small),
                                          often.astype(np.uint8 if often.max() < 256 else np.uint32))))
             ids = table["doc_id"].combine_chunks()
-            runs.append((-1, pack(number, ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False),
-                                  np.bincount(w.row, w.often, table.num_rows), group_chance[w.row_group])))
+            # Documents go to as many buckets as words do, below zero.
+            documents = pack(number, ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False),
+                             np.bincount(w.row, w.often, table.num_rows), group_chance[w.row_group])
+            runs.append((-1 - (task + k) % buckets, documents))
             yield run_batch(runs)
 
     def count(runs: list[bytes]) -> pa.Table:

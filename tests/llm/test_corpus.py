@@ -127,6 +127,15 @@ def test_likelihood(docs, none):
     assert {r.n_known for r in likelihood.text_likelihood(docs, vocabulary, F.lit(False)).collect()} == {0}
 
 
+def test_likelihood_spreads_documents(docs, monkeypatch):
+    with open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb") as file:
+        vocabulary = file.read()
+    sent, exchange = [], likelihood.exchange
+    monkeypatch.setattr(likelihood, "exchange", lambda runs, *more: sent.append(runs) or exchange(runs, *more))
+    likelihood.text_likelihood(docs, vocabulary, F.lit(True))
+    assert sent[-2].where("bucket < 0").select("bucket").distinct().count() == docs.rdd.getNumPartitions() == 3
+
+
 def test_lattice_sums_all_segmentations():
     lattice = likelihood.Lattice([("▁a", -1.0), ("▁ab", -2.0), ("b", -3.0), ("c", -4.0), ("bc", -5.0)])
     data, zero = np.frombuffer(b"abc", np.uint8), np.zeros(1, int)
