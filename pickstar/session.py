@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders that the running job has written so far and will delete when its result is stored.
+_INTERMEDIATE: ContextVar[list[str] | None] = ContextVar("intermediate", default=None)
 
 #: Frees a query's shuffle files when the query ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -82,6 +87,8 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    if (written := _INTERMEDIATE.get()) is not None:
+        written.append(path)
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
@@ -89,3 +96,30 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
+
+
+def frees_intermediates(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job store its result and then delete all that :func:`materialize` wrote on the way to it.
+
+    Only folders that this very call has made are deleted. Jobs may be nested:
+    the result of an inner one is an intermediate table of the outer one. Use
+    it for jobs whose result is small next to what they work with.
+    """
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        written: list[str] = []
+        token = _INTERMEDIATE.set(written)
+        try:
+            result = job(*args, **kwargs)
+            _INTERMEDIATE.reset(token)
+            token = None
+            return materialize(result, job.__name__)
+        finally:
+            if token is not None:
+                _INTERMEDIATE.reset(token)
+            spark = SparkSession.getActiveSession()
+            for path in written:
+                folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return run
