@@ -6,27 +6,28 @@ segments at least one must agree: entirely, or but for one shingle where small
 documents index their segments with every one-shingle deletion. Documents that
 meet in a segment are candidates, and their texts decide.
 
-Documents with equal shingle sets count as one class throughout. Where many
-classes meet in one segment, they aren't paired with each other: each is
-compared with a central one, and only what stays apart after that is searched
-for closer partners, until no possible link is left untested.
+Documents with equal shingle sets count as one class throughout. Candidates
+whose coarse histograms allow a link form clusters, and each set travels once,
+to its cluster. There, sets are compared exactly until all that remain untested
+are already connected, so a group of copies costs few comparisons and returns
+one link for each member, not one for each pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pickstar.llm.exchange import RUN, bucket_count, exchange, merged_batches, pack, range_borders, run_batch, unpack
 from pickstar.llm.tables import read_table
 from pickstar.llm.words import mix, shingles, text_slices
 from pickstar.operators.graph import connected_components
-from pickstar.session import materialize
+from pickstar.session import frees_intermediates, materialize
 
 #: Least similarity in percent: 100 * intersection >= SIMILAR * union.
 SIMILAR = 80
@@ -34,12 +35,16 @@ SIMILAR = 80
 BAND = 1.5
 #: Cells of the histogram that bounds the difference of two sets from below.
 CELLS = 128
-#: Classes that meet in a segment are paired directly up to this number.
+#: Classes that meet in a segment are paired directly up to this number; larger groups are crowds.
 FEW = 8
-#: Partners that each member of a larger group is compared with at first, after the central ones.
-CLOSEST = 64
-#: Sets that are compared with each other in one task, about.
-BLOCK = 2048
+#: Sets of a crowd whose histograms are compared at one time, and sets that one task receives, about.
+BLOCK, SETS_IN_TASK = 4096, 1 << 16
+#: Shingles of a cluster that are compared at one time, about; larger clusters are dealt to several blocks.
+BLOCK_SHINGLES = 2_000_000
+#: Sets of a divided cluster that each of its blocks receives, so that the blocks' groups of copies are joined.
+PIVOTS = 4
+#: Sets of up to this many shingles can only be similar to equal ones.
+TINY = 3
 #: Guess of the share of shingles that other documents have too, and the cost of a needless candidate.
 COMMON, CANDIDATE_COST = 0.2, 1000
 
@@ -74,14 +79,14 @@ def segment_keys(row: np.ndarray, shingle: np.ndarray, size: np.ndarray) -> tupl
     values = mix(shingle)
     for up in (0, 1):
         # The larger document's band decides; the smaller one may lie in the band below.
-        reaches = (size > 0) & ((up == 0) | (size * 100 >= SIMILAR * np.floor(BAND ** (own + 1)).astype(int) - 100))
+        reaches = (size > TINY) & ((up == 0) | (size * 100 >= SIMILAR * np.floor(BAND ** (own + 1)).astype(int) - 100))
         bands = own + up
         for band in np.unique(bands[reaches]).tolist():
             mine = reaches & (bands == band)
             segments, deletions = band_plan(band)
             at = np.flatnonzero(mine[row])
             r, v = row[at], values[at]
-            segment = ((shingle[at] >> np.uint64(16)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
+            segment = ((shingle[at] >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
             first = np.flatnonzero(np.append(True, (r[1:] != r[:-1]) | (segment[1:] != segment[:-1])))
             total = np.add.reduceat(v, first)
             seg_row, seg = r[first], segment[first]
@@ -110,6 +115,13 @@ def segment_keys(row: np.ndarray, shingle: np.ndarray, size: np.ndarray) -> tupl
     return np.concatenate(keys), np.concatenate(rows)
 
 
+def set_numbers(shingle: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """One number for each set, given by its shingles and their count; equal sets have equal numbers."""
+    ends = np.concatenate([[0], np.cumsum(size)])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingle + np.uint64(1)), dtype=np.uint64)])
+    return mix(sums[ends[1:]] - sums[ends[:-1]] + size.astype(np.uint64))
+
+
 def _index(docs: DataFrame, buckets: int) -> DataFrame:
     """Runs of segment keys with the sets that have them, and of documents with their set's number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,9 +131,7 @@ def _index(docs: DataFrame, buckets: int) -> DataFrame:
                 n = len(offsets) - 1
                 row, shingle = shingles(data, offsets)
                 size = np.bincount(row, minlength=n)
-                ends = np.concatenate([[0], np.cumsum(size)])
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingle + np.uint64(1)), dtype=np.uint64)])
-                number = mix(sums[ends[1:]] - sums[ends[:-1]] + size.astype(np.uint64))
+                number = set_numbers(shingle, size)
                 cells = np.bincount(row * CELLS + (shingle % np.uint64(CELLS)).astype(np.int64), minlength=n * CELLS)
                 keys, rows = segment_keys(row, shingle, size)
                 parts.append([keys, number[rows], number, size, cells.astype(np.uint8).reshape(n, CELLS),
@@ -151,115 +161,205 @@ def _index(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def _meet(runs: list[bytes]) -> pa.Table:
-    """The documents of a bucket, and the distinct groups of sets that share a key."""
+    """The documents of a bucket, the distinct pairs of sets that share a key, and the members of its crowds."""
     parts = [unpack(r) for r in runs]
     keys = np.concatenate([p[0] for p in parts])
     sets = np.concatenate([p[2][p[1]] for p in parts])
     order = np.lexsort((sets, keys))
     keys, sets = keys[order], sets[order]
     new = np.append(True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1]))[:len(keys)]
-    keys, sets = keys[new], sets[new]
+    keys, sets = keys[new], sets[new].view(np.int64)
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
     count = np.diff(np.append(first, len(keys)))
-    groups: set[bytes] = set()
-    for at, n in zip(first[count > 1].tolist(), count[count > 1].tolist(), strict=True):
+    pairs = [np.zeros((0, 2), np.int64)]
+    for n in range(2, FEW + 1):
+        at = first[count == n]
+        pairs += [np.column_stack([sets[at + i], sets[at + j]]) for i in range(n) for j in range(i + 1, n)]
+    pairs = np.unique(np.concatenate(pairs), axis=0)
+    # Copies share many keys, so that the same members meet again and again; each crowd counts once.
+    crowds = {}
+    for at, n in zip(first[count > FEW].tolist(), count[count > FEW].tolist(), strict=True):
         members = sets[at:at + n]
-        if n <= FEW:
-            groups.update(members[[i, j]].tobytes() for i in range(n) for j in range(i + 1, n))
-        else:
-            groups.add(members.tobytes())
-    found = sorted(groups)
+        crowds.setdefault(int(mix(mix(members.view(np.uint64)).sum(keepdims=True)).view(np.int64)[0]), members)
+    sizes = np.array([len(m) for m in crowds.values()], np.int64)
     ids, given, number, size, cells = (np.concatenate([p[k] for p in parts]) for k in range(3, 8))
-    n = len(ids)
-    offsets = np.cumsum([0, *(len(g) // 8 for g in found)])
-    members = pa.LargeListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(found), np.int64)))
-    blank = lambda kind: pa.nulls(len(found), kind)
-    cells = pa.FixedSizeBinaryArray.from_buffers(pa.binary(CELLS), n, [None, pa.py_buffer(cells.tobytes())])
+    n, m, crowded = len(ids), len(pairs), int(sizes.sum())
+    cells = pa.FixedSizeBinaryArray.from_buffers(pa.binary(CELLS), n, [None, pa.py_buffer(cells.tobytes())]).cast(pa.binary())
+
+    def column(kind: pa.DataType, documents=None, of_pairs=None, of_crowds=None) -> pa.ChunkedArray:
+        values = zip((documents, of_pairs, of_crowds), (n, m, crowded), strict=True)
+        return pa.chunked_array([pa.nulls(length, kind) if v is None else pa.array(v, kind) if isinstance(v, np.ndarray) else v
+                                 for v, length in values], kind)
+
     return pa.table({
-        "doc_id": pa.concat_arrays([pa.array(ids, pa.int64(), mask=~given), blank(pa.int64())]),
-        "set_id": pa.concat_arrays([pa.array(number.view(np.int64)), blank(pa.int64())]),
-        "n_shingles": pa.concat_arrays([pa.array(size, pa.int32()), blank(pa.int32())]),
-        "cells": pa.concat_arrays([cells.cast(pa.binary()), blank(pa.binary())]),
-        "members": pa.concat_arrays([pa.nulls(n, pa.list_(pa.int64())), members.cast(pa.list_(pa.int64()))])})
+        "doc_id": column(pa.int64(), pa.array(ids, pa.int64(), mask=~given)),
+        "set_id": column(pa.int64(), number.view(np.int64), pairs[:, 0], np.concatenate([sets[:0], *crowds.values()])),
+        "n_shingles": column(pa.int32(), size), "cells": column(pa.binary(), cells),
+        "partner": column(pa.int64(), None, pairs[:, 1]),
+        "crowd": column(pa.int64(), None, None, np.repeat(np.array(list(crowds), np.int64), sizes)),
+        "members": column(pa.int64(), None, None, np.repeat(sizes, sizes))})
 
 
-def _new_candidates(pairs: DataFrame, classes: DataFrame, tested: list[DataFrame]) -> DataFrame:
-    """Untested pairs of sets (a, b) whose sizes and histograms allow them to be similar, with their documents (u, v)."""
-    def can_match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, m = (batch.column(k).to_numpy().astype(np.int64) for k in (4, 5))
-            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, CELLS) for k in (6, 7))
-            apart = np.abs((x - y).view(np.int8).astype(np.int16)).sum(1)
-            keep = (apart * (100 + SIMILAR) <= (n + m) * (100 - SIMILAR)) & (np.minimum(n, m) * 100 >= np.maximum(n, m) * SIMILAR)
-            yield batch.select(["a", "b", "u", "v"]).filter(pa.array(keep))
-
-    pairs = reduce(lambda left, right: left.join(right, ["a", "b"], "left_anti"), tested, pairs.distinct())
-    ends = classes.select("set_id", "u", "n_shingles", "cells")
-    both = pairs.join(ends.toDF("a", "u", "n", "x"), "a").join(ends.toDF("b", "v", "m", "y"), "b")
-    return materialize(both.select("a", "b", "u", "v", "n", "m", "x", "y").mapInArrow(can_match, "a long, b long, u long, v long"),
-                       "pairs")
-
-
-def _similar(known: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the pairs of documents (u, v) that are similar."""
-    wanted = known.select("u").unionAll(known.select("v")).distinct().withColumnRenamed("u", "doc_id")
-    texts = materialize(docs.join(wanted, "doc_id"), "pair-texts")
-    both = (known.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
-            .select("u", "v", "text_u", "text_v"))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1 << 14):
-                part = batch.slice(start, 1 << 14)
-                n, keys = part.num_rows, [np.zeros(0, np.uint64)]
-                sizes = np.zeros(n)
-                for column in (2, 3):
-                    for first, data, offsets in text_slices(part.column(column)):
-                        row, shingle = shingles(data, offsets)
-                        keys.append((row + first).astype(np.uint64) << np.uint64(48) | shingle)
-                        sizes += np.bincount(row + first, minlength=n)
-                key = np.sort(np.concatenate(keys))
-                shared = np.bincount((key[1:][key[1:] == key[:-1]] >> np.uint64(48)).astype(np.int64), minlength=n)
-                yield part.select(["u", "v"]).filter(pa.array(100 * shared >= SIMILAR * (sizes - shared)))
-
-    kind = dict(docs.dtypes)["doc_id"]
-    return both.mapInArrow(verify, f"u {kind}, v {kind}")
-
-
-def _central(table: pa.Table) -> pa.Table:
-    """Pair each set of a block with the two that lie closest to the block's mean."""
-    sets = table["set_id"].to_numpy()
-    cells = np.frombuffer(b"".join(table["cells"].to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
-    centre = np.argsort(np.abs(cells - cells.mean(0)).sum(1), kind="stable")[:2]
-    a, b = np.repeat(sets[centre], len(sets)), np.tile(sets, len(centre))
-    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)}).filter(pa.array(a != b))
-
-
-def _closest(most: int):
-    """Pair each set with the ``most`` closest ones of other components that can be similar to it."""
-    def search(table: pa.Table) -> pa.Table:
-        sets, group, size = (table[c].to_numpy() for c in ("set_id", "component", "n_shingles"))
-        block = table["block"].to_numpy()
-        left, right = (np.flatnonzero(block == x) for x in (table["low"][0].as_py(), table["high"][0].as_py()))
-        pairs, more = [np.zeros((0, 2), np.int64)], False
-        if (group != group[0]).any():
-            cells = np.frombuffer(b"".join(table["cells"].to_pylist()), np.uint8).reshape(-1, CELLS)
-            for mine, others in ((left, right), (right, left))[:1 + (table["low"][0].as_py() != table["high"][0].as_py())]:
-                for i in mine.tolist():
-                    j = others[(group[others] != group[i]) & (np.minimum(size[others], size[i]) * 100
-                                                              >= np.maximum(size[others], size[i]) * SIMILAR)]
-                    apart = np.abs((cells[j] - cells[i]).view(np.int8).astype(np.int16)).sum(1)
-                    can = apart * (100 + SIMILAR) <= (size[j] + size[i]).astype(np.int64) * (100 - SIMILAR)
-                    j, apart = j[can], apart[can]
-                    more |= len(j) > most
-                    j = j[np.argsort(apart, kind="stable")[:most]]
-                    pairs.append(np.column_stack([np.minimum(sets[i], sets[j]), np.maximum(sets[i], sets[j])]))
-        found = np.unique(np.concatenate(pairs), axis=0)
-        return pa.table({"a": found[:, 0], "b": found[:, 1], "more": np.full(len(found), more)})
-
-    return search
+def _histograms(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CELLS)
 
 
+def _can_match(n: np.ndarray, x: np.ndarray, m: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether sets with ``n`` and ``m`` shingles and histograms ``x`` and ``y`` may be similar."""
+    apart = np.abs((x - y).view(np.int8).astype(np.int16)).sum(1)
+    return (apart * (100 + SIMILAR) <= (n + m) * (100 - SIMILAR)) & (np.minimum(n, m) * 100 >= np.maximum(n, m) * SIMILAR)
+
+
+def _possible_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs of sets (u, v) whose sizes and histograms allow them to be similar."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, m = (batch.column(k).to_numpy().astype(np.int64) for k in (2, 3))
+            yield batch.select(["u", "v"]).filter(pa.array(_can_match(n, _histograms(batch.column(4)), m, _histograms(batch.column(5)))))
+
+    ends = classes.select("set_id", "n_shingles", "cells")
+    both = pairs.distinct().join(ends.toDF("u", "n", "x"), "u").join(ends.toDF("v", "m", "y"), "v")
+    return both.select("u", "v", "n", "m", "x", "y").mapInArrow(run, "u long, v long")
+
+
+def _groups(table: pa.Table, by: list[str]) -> Iterator[pa.Table]:
+    """Runs of rows with equal values of ``by``."""
+    table = table.sort_by([(name, "ascending") for name in by])
+    keys = [table[name].to_numpy() for name in by]
+    new = np.zeros(max(len(table) - 1, 0), bool)
+    for key in keys:
+        new |= key[1:] != key[:-1]
+    borders = [0, *(np.flatnonzero(new) + 1).tolist(), len(table)]
+    for first, last in zip(borders, borders[1:]):
+        yield table.slice(first, last - first)
+
+
+def _connect_crowds(table: pa.Table) -> pa.Table:
+    """Pairs that connect all sets of a crowd, or of two blocks of one, that may be similar; fewer than there are sets."""
+    u, v = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for crowd in _groups(table, ["crowd", "low", "high"]):
+        sets, size, cells = crowd["set_id"].to_numpy(), crowd["n_shingles"].to_numpy().astype(np.int64), _histograms(crowd["cells"])
+        left, reached = np.arange(1, len(sets)), [0]
+        while len(left):
+            if not reached:
+                reached, left = [int(left[0])], left[1:]
+            i = reached.pop()
+            near = _can_match(size[i], cells[i], size[left], cells[left])
+            u.append(np.full(int(near.sum()), sets[i]))
+            v.append(sets[left[near]])
+            reached += left[near].tolist()
+            left = left[~near]
+    return pa.table({"u": np.concatenate(u), "v": np.concatenate(v)})
+
+
+def connect_similar(shingle: np.ndarray, start: np.ndarray, label: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect all sets which similar pairs connect.
+
+    Set i holds ``shingle[start[i]:start[i + 1]]`` and is already connected
+    with those of the same ``label``. Each step compares one set with all
+    others. Sets of the largest component need no step: whatever could link
+    them to another component is itself outside and gets its own.
+    """
+    size, found = np.diff(start), []
+    known, at = np.unique(shingle, return_inverse=True)
+    label = np.unique(label, return_inverse=True)[1]
+    untested = np.ones(len(size), bool)
+    while True:
+        outside = np.flatnonzero(untested & (label != np.bincount(label).argmax()))
+        if not len(outside):
+            return found
+        i = int(outside[0])
+        untested[i] = False
+        held = np.zeros(len(known), bool)
+        held[at[start[i]:start[i + 1]]] = True
+        shared = np.add.reduceat(held[at], start[:-1], dtype=np.int64)
+        near = np.flatnonzero((100 * shared >= SIMILAR * (size + size[i] - shared)) & (label != label[i]))
+        joined, first = np.unique(label[near], return_index=True)
+        found += [(i, j) for j in near[first].tolist()]
+        label[np.isin(label, joined)] = label[i]
+
+
+def _connect_clusters(table: pa.Table) -> pa.Table:
+    """Links (u, v) between similar sets of the same cluster and block."""
+    u, v = [], []
+    for cluster in _groups(table, ["cluster", "block", "part"]):
+        sets, label = cluster["set_id"].to_numpy(), cluster["component"].to_numpy()
+        values, sizes, numbers = [], [], []
+        for _, data, offsets in text_slices(cluster["text"]):
+            row, shingle = shingles(data, offsets)
+            size = np.bincount(row, minlength=len(offsets) - 1)
+            values.append(shingle)
+            sizes.append(size)
+            numbers.append(set_numbers(shingle, size))
+        size = np.concatenate(sizes)
+        # Another text under the same id isn't the set that was asked for.
+        right = np.concatenate(numbers).view(np.int64) == sets
+        shingle = np.concatenate(values)[np.repeat(right, size)]
+        sets, label, size = sets[right], label[right], size[right]
+        if len(sets) > 1:
+            for i, j in connect_similar(shingle, np.concatenate([[0], np.cumsum(size)]), label):
+                u.append(sets[i])
+                v.append(sets[j])
+    return pa.table({"u": np.array(u, np.int64), "v": np.array(v, np.int64)})
+
+
+def _bundles(spark: SparkSession, rows: int) -> int:
+    """Groups that many small groups are bundled into, so that all tasks have work and none has too much."""
+    return max(bucket_count(spark), -(-rows // SETS_IN_TASK))
+
+
+def _possible_in_crowds(crowds: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of sets (u, v) that connect all sets of a crowd which may be similar. Large crowds are compared block by block."""
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (crowds.distinct().withColumn("blocks", F.ceil(F.col("members") / BLOCK))
+             .withColumns({"block": F.pmod(F.xxhash64("set_id"), "blocks"), "other": other})
+             .where("blocks = 1 OR block != other")
+             .select("set_id", "crowd", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+             .withColumn("bundle", F.pmod(F.xxhash64("crowd", "low", "high"), F.lit(_bundles(crowds.sparkSession, crowds.count())))))
+    return (dealt.join(classes.select("set_id", "n_shingles", "cells"), "set_id").groupBy("bundle")
+            .applyInArrow(_connect_crowds, "u long, v long"))
+
+
+def _compare(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (u, v) that connect the similar sets of each (cluster, block, part); ``owner`` is a document with the set's text."""
+    members = materialize(members.select("owner", "set_id", "cluster", "block", "part", "component"), "cluster-members")
+    bundle = F.pmod(F.xxhash64("cluster", "block", "part"), F.lit(_bundles(docs.sparkSession, members.count())))
+    texts = members.join(docs.withColumnRenamed("doc_id", "owner"), "owner").withColumn("bundle", bundle).drop("owner")
+    return materialize(texts.groupBy("bundle").applyInArrow(_connect_clusters, "u long, v long"), "links")
+
+
+def _similar_sets(possible: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``set_id`` and ``component`` of the sets that similar pairs connect with others."""
+    clusters = connected_components(possible).select(F.col("id").alias("set_id"), F.col("component").alias("cluster"))
+    sized = clusters.join(classes.select("set_id", F.col("u").alias("owner"), "n_shingles"), "set_id")
+    blocks = sized.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    dealt = materialize(sized.join(blocks, "cluster").withColumns({
+        "block": F.pmod(F.xxhash64("set_id"), "blocks"), "part": F.lit(0), "component": F.col("set_id")}), "clusters")
+    divided, every_block = dealt.where("blocks > 1"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    if divided.isEmpty():
+        links = _compare(dealt, docs)
+        return connected_components(links).select(F.col("id").alias("set_id"), "component")
+    # A few sets go to all blocks of their cluster and join the groups of copies there.
+    first = Window.partitionBy("cluster").orderBy(F.xxhash64("set_id", F.lit(1)))
+    pivots = (divided.withColumn("place", F.row_number().over(first)).where(F.col("place") <= PIVOTS).drop("place")
+              .withColumn("other", every_block).where("other != block").withColumn("block", F.col("other")).drop("other"))
+    links = _compare(dealt.unionAll(pivots.select(dealt.columns)), docs)
+    # What stays outside its cluster's largest component is compared with the cluster's other blocks.
+    known = connected_components(links).select(F.col("id").alias("set_id"), F.col("component").alias("found"))
+    labelled = materialize(divided.join(known, "set_id", "left").withColumn("component", F.coalesce("found", "set_id")).drop("found"),
+                           "divided-clusters")
+    largest = (labelled.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("cluster").agg(F.max_by("component", "n").alias("largest")))
+    outside = materialize(labelled.join(largest, "cluster").where("component != largest").drop("largest"), "outside")
+    parts = outside.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
+    asking = (outside.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
+              .withColumn("other", every_block).where("other != block").withColumn("block", F.col("other")))
+    asked = labelled.join(parts, "cluster").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    links = links.unionAll(_compare(asked.select(dealt.columns).unionAll(asking.select(dealt.columns)), docs))
+    return connected_components(links).select(F.col("id").alias("set_id"), "component")
+
+
+@frees_intermediates
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
 
@@ -269,45 +369,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     are components of their own, as are rows with a NULL id, whose component
     is NULL. Repeated rows are returned each, in one component.
     """
-    spark = docs.sparkSession
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    stored = materialize(exchange(_index(source, bucket_count(spark)), _meet,
-                                  "doc_id long, set_id long, n_shingles int, cells binary, members array<long>"), "segments")
-    every = stored.where("members IS NULL").select("doc_id", "set_id", "n_shingles", "cells")
+    stored = materialize(exchange(_index(source, bucket_count(docs.sparkSession)), _meet,
+                                  "doc_id long, set_id long, n_shingles int, cells binary, partner long, crowd long, members long"),
+                         "segments")
+    every = stored.where("n_shingles IS NOT NULL").select("doc_id", "set_id", F.col("n_shingles").cast("long").alias("n_shingles"), "cells")
     some = every.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = materialize(some.groupBy("set_id").agg(F.min("doc_id").alias("u"), F.first("n_shingles").alias("n_shingles"),
                                                      F.first("cells").alias("cells")), "sets")
-    pairs = stored.where("size(members) = 2").select(F.col("members")[0].alias("a"), F.col("members")[1].alias("b"))
-    crowds = (stored.where("size(members) > 2").select("members").distinct()
-              .select(F.xxhash64("members").alias("crowd"), F.ceil(F.size("members") / BLOCK).alias("blocks"),
-                      F.explode("members").alias("set_id"))
-              .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks")).join(classes, "set_id"))
-    crowds = materialize(crowds, "crowds")
-    central = crowds.groupBy("crowd", "block").applyInArrow(_central, "a long, b long")
-    tested = [_new_candidates(pairs.unionAll(central), classes, [])]
-    links = [materialize(_similar(tested[0], source), "links")]
-    components = materialize(connected_components(links[0]), "components")
-    most, open_ = CLOSEST, not crowds.isEmpty()
-    while open_:
-        blocks = (crowds.join(components.withColumnRenamed("id", "u"), "u", "left")
-                  .withColumn("component", F.coalesce("component", "u"))
-                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                  .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
-        close = materialize(blocks.groupBy("crowd", "low", "high").applyInArrow(
-            _closest(most), "a long, b long, more boolean"), "close")
-        open_ = not close.where("more").isEmpty()
-        tested.append(_new_candidates(close.select("a", "b"), classes, tested))
-        most *= 8
-        if tested[-1].isEmpty():
-            continue
-        links.append(materialize(_similar(tested[-1], source), "links"))
-        if not links[-1].isEmpty():
-            components = materialize(connected_components(reduce(DataFrame.unionAll, links)), "components")
-    named = (classes.select("set_id", "u").join(components.withColumnRenamed("id", "u"), "u", "left")
-             .select("set_id", F.coalesce("component", "u").alias("component_id")))
-    apart = every.where("n_shingles = 0 OR doc_id IS NULL").withColumn("component_id", F.col("doc_id"))
-    return (some.join(named, "set_id").select("doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), "component_id")
-            .unionAll(apart.select("doc_id", F.col("n_shingles").cast("long"), "component_id")))
+    pairs = stored.where("partner IS NOT NULL").select(F.col("set_id").alias("u"), F.col("partner").alias("v"))
+    crowds = stored.where("crowd IS NOT NULL").select("set_id", "crowd", "members")
+    possible = _possible_pairs(pairs, classes).unionAll(_possible_in_crowds(crowds, classes))
+    linked = materialize(_similar_sets(possible, classes, source).join(classes.select("set_id", "u"), "set_id"), "linked-sets")
+    smallest = linked.groupBy("component").agg(F.min("u").alias("component_id"))
+    named = (classes.select("set_id", "u").join(linked.join(smallest, "component").select("set_id", "component_id"), "set_id", "left")
+             .select("set_id", F.coalesce("component_id", "u").alias("component_id")))
+    apart = every.where("n_shingles = 0 OR doc_id IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return some.join(named, "set_id").select("doc_id", "n_shingles", "component_id").unionAll(apart)
 
 
 def keep_first_of_component(docs: DataFrame) -> DataFrame:
@@ -316,8 +394,8 @@ def keep_first_of_component(docs: DataFrame) -> DataFrame:
     Documents without words and rows without an id stay, too; of repeated
     rows of a kept document, all stay.
     """
-    found = near_duplicates(docs)
-    dropped = found.where("component_id < doc_id").select("doc_id").distinct()
+    # Written first, so that Spark knows the size of the list and broadcasts it where it is small.
+    dropped = materialize(near_duplicates(docs).where("component_id < doc_id").select("doc_id").distinct(), "dropped")
     return docs.join(dropped, "doc_id", "left_anti")
 
 

@@ -121,7 +121,7 @@ def per_row(values: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """Row and 48-bit hash of every distinct run of ``size`` words, by row and hash.
+    """Row and 64-bit hash of every distinct run of ``size`` words, by row and hash.
 
     A text of fewer words has its whole sequence as its only run, a text
     without words none.
@@ -136,7 +136,10 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int = 5) -> tuple[np.n
     short = np.flatnonzero((count > 0) & (count < size))
     sums = prefix_sums(words)
     found = np.concatenate([span_hash(sums, at, at + size), span_hash(sums, first[short], first[short] + count[short])])
-    key = np.concatenate([row[at], short]).astype(np.uint64) << np.uint64(48) | found >> np.uint64(16)
-    key.sort()
-    key = key[np.append(True, key[1:] != key[:-1])] if len(key) else key
-    return (key >> np.uint64(48)).astype(np.int64), key & np.uint64((1 << 48) - 1)
+    # A slice has fewer than 2**16 rows, and numpy sorts 16-bit numbers stably in linear time.
+    rows = np.concatenate([row[at], short]).astype(np.uint16)
+    order = np.argsort(found)
+    order = order[np.argsort(rows[order], kind="stable")]
+    found, rows = found[order], rows[order]
+    new = np.append(True, (found[1:] != found[:-1]) | (rows[1:] != rows[:-1]))[:len(found)]
+    return rows[new].astype(np.int64), found[new]
