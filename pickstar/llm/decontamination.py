@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pickstar.llm.tables import read_table
 from pickstar.llm.words import ALPHANUMERIC, find_words, hash_words, mix, prefix_sums, span_hash, text_slices
+from pickstar.session import materialize
 
 #: Words in a seed.
 SEED = 3
@@ -165,7 +166,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_found: float = LEAST
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item; rows without an id stay."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Written first, so that Spark knows the size of the list and broadcasts it where it is small.
+    leaking = materialize(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaking")
+    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
