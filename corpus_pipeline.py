@@ -18,7 +18,9 @@ from pickstar.session import materialize
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; rows without an id stay."""
     scored = quality.score_quality(docs, read_table(spark, folder, "labels"), F.lit(True))
-    return docs.join(scored.where("score < 0.5").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Written first, so that Spark knows the size of the list and broadcasts it where it is small.
+    rejected = materialize(scored.where("score < 0.5").select("doc_id").distinct(), "rejected")
+    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
