@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +34,8 @@ from pickstar.session import frees_intermediates, materialize
 SIMILAR = 80
 #: Each size band reaches this many times as far as it starts.
 BAND = 1.5
-#: Cells of the histogram that bounds the difference of two sets from below.
-CELLS = 128
+#: Least cells of the histogram that bounds the difference of two sets from below, and most shingles for each cell.
+CELLS, SHINGLES_IN_CELL = 128, 8
 #: Classes that meet in a segment are paired directly up to this number; larger groups are crowds.
 FEW = 8
 #: Sets of a crowd whose histograms are compared at one time, and sets that one task receives, about.
@@ -122,6 +123,17 @@ def set_numbers(shingle: np.ndarray, size: np.ndarray) -> np.ndarray:
     return mix(sums[ends[1:]] - sums[ends[:-1]] + size.astype(np.uint64))
 
 
+def cell_counts(size: np.ndarray) -> np.ndarray:
+    """Cells of each set's histogram, a power of two; with fewer, large sets would all look alike."""
+    steps = np.ceil(np.log2(np.maximum(size / (CELLS * SHINGLES_IN_CELL), 1)))
+    return CELLS << steps.astype(np.int64)
+
+
+def _spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """All places of the spans that begin at ``start``, one after the other."""
+    return np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())
+
+
 def _index(docs: DataFrame, buckets: int) -> DataFrame:
     """Runs of segment keys with the sets that have them, and of documents with their set's number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,9 +144,10 @@ def _index(docs: DataFrame, buckets: int) -> DataFrame:
                 row, shingle = shingles(data, offsets)
                 size = np.bincount(row, minlength=n)
                 number = set_numbers(shingle, size)
-                cells = np.bincount(row * CELLS + (shingle % np.uint64(CELLS)).astype(np.int64), minlength=n * CELLS)
+                width = cell_counts(size)
+                cell = (shingle & (width[row] - 1).astype(np.uint64)).astype(np.int64) + (np.cumsum(width) - width)[row]
                 keys, rows = segment_keys(row, shingle, size)
-                parts.append([keys, number[rows], number, size, cells.astype(np.uint8).reshape(n, CELLS),
+                parts.append([keys, number[rows], number, size, np.bincount(cell, minlength=width.sum()).astype(np.uint8),
                               np.arange(first, first + n)])
             keys, owners, number, size, cells, at = (np.concatenate(x) for x in zip(*parts, strict=True))
             order = np.lexsort((owners, keys))
@@ -142,6 +155,8 @@ def _index(docs: DataFrame, buckets: int) -> DataFrame:
             new = np.append(True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1]))[:len(keys)]
             keys, owners = keys[new], owners[new]
             known, owner_at = np.unique(owners, return_inverse=True)
+            width = cell_counts(size)
+            cell_start = np.cumsum(width) - width
             ids, order = table["doc_id"].combine_chunks(), np.argsort(number)
             given = ids.is_valid().to_numpy(zero_copy_only=False)
             ids = ids.fill_null(0).to_numpy()
@@ -154,7 +169,8 @@ def _index(docs: DataFrame, buckets: int) -> DataFrame:
                 d = order[doc_cuts[b]:doc_cuts[b + 1]]
                 if len(local) or len(d):
                     runs.append((b, pack(keys[mine], index.astype(small), known[local],
-                                         ids[at[d]], given[at[d]], number[d], size[d].astype(np.int32), cells[d].ravel())))
+                                         ids[at[d]], given[at[d]], number[d], size[d].astype(np.int32),
+                                         cells[_spans(cell_start[d], width[d])])))
             yield run_batch(runs)
 
     return docs.mapInArrow(run, RUN)
@@ -184,7 +200,8 @@ def _meet(runs: list[bytes]) -> pa.Table:
     sizes = np.array([len(m) for m in crowds.values()], np.int64)
     ids, given, number, size, cells = (np.concatenate([p[k] for p in parts]) for k in range(3, 8))
     n, m, crowded = len(ids), len(pairs), int(sizes.sum())
-    cells = pa.FixedSizeBinaryArray.from_buffers(pa.binary(CELLS), n, [None, pa.py_buffer(cells.tobytes())]).cast(pa.binary())
+    borders = np.concatenate([[0], np.cumsum(cell_counts(size))])
+    cells = pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(borders), pa.py_buffer(cells)]).cast(pa.binary())
 
     def column(kind: pa.DataType, documents=None, of_pairs=None, of_crowds=None) -> pa.ChunkedArray:
         values = zip((documents, of_pairs, of_crowds), (n, m, crowded), strict=True)
@@ -200,8 +217,14 @@ def _meet(runs: list[bytes]) -> pa.Table:
         "members": column(pa.int64(), None, None, np.repeat(sizes, sizes))})
 
 
-def _histograms(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CELLS)
+def _histograms(column: pa.ChunkedArray | pa.Array, cells: int) -> np.ndarray:
+    """One row of ``cells`` numbers for each histogram; those with more cells are folded."""
+    length, found = pc.binary_length(column).to_numpy(), np.empty((len(column), cells), np.uint8)
+    for size in np.unique(length).tolist():
+        rows = np.flatnonzero(length == size)
+        parts = np.frombuffer(b"".join(column.take(pa.array(rows)).to_pylist()), np.uint8)
+        found[rows] = parts.reshape(len(rows), size // cells, cells).sum(1, dtype=np.uint8)
+    return found
 
 
 def _can_match(n: np.ndarray, x: np.ndarray, m: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -214,11 +237,16 @@ def _possible_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs of sets (u, v) whose sizes and histograms allow them to be similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, m = (batch.column(k).to_numpy().astype(np.int64) for k in (2, 3))
-            yield batch.select(["u", "v"]).filter(pa.array(_can_match(n, _histograms(batch.column(4)), m, _histograms(batch.column(5)))))
+            cells = pc.min_element_wise(pc.binary_length(batch.column(4)), pc.binary_length(batch.column(5))).to_numpy()
+            for count in np.unique(cells).tolist():
+                part = batch.take(pa.array(np.flatnonzero(cells == count)))
+                n, m = (part.column(k).to_numpy().astype(np.int64) for k in (2, 3))
+                x, y = (_histograms(part.column(k), count) for k in (4, 5))
+                yield part.select(["u", "v"]).filter(pa.array(_can_match(n, x, m, y)))
 
     ends = classes.select("set_id", "n_shingles", "cells")
-    both = pairs.distinct().join(ends.toDF("u", "n", "x"), "u").join(ends.toDF("v", "m", "y"), "v")
+    alike = F.least("n", "m") * 100 >= F.greatest("n", "m") * SIMILAR
+    both = pairs.distinct().join(ends.toDF("u", "n", "x"), "u").join(ends.toDF("v", "m", "y"), "v").where(alike)
     return both.select("u", "v", "n", "m", "x", "y").mapInArrow(run, "u long, v long")
 
 
@@ -238,7 +266,9 @@ def _connect_crowds(table: pa.Table) -> pa.Table:
     """Pairs that connect all sets of a crowd, or of two blocks of one, that may be similar; fewer than there are sets."""
     u, v = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for crowd in _groups(table, ["crowd", "low", "high"]):
-        sets, size, cells = crowd["set_id"].to_numpy(), crowd["n_shingles"].to_numpy().astype(np.int64), _histograms(crowd["cells"])
+        sets, size = crowd["set_id"].to_numpy(), crowd["n_shingles"].to_numpy().astype(np.int64)
+        # One key holds sets of similar size, so hardly any detail is lost.
+        cells = _histograms(crowd["cells"], pc.min(pc.binary_length(crowd["cells"])).as_py())
         left, reached = np.arange(1, len(sets)), [0]
         while len(left):
             if not reached:
