@@ -8,6 +8,8 @@ forms end in ``\\z``, since ``$`` would also accept a line break at the end.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ DIGITS = r"^[0-9]+\z"
 # An optionally signed whole number.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
+ISO_DATE = "yyyy-MM-dd"
 DECIMAL_TYPE = "decimal(28,10)"
 
 
@@ -41,6 +44,24 @@ def parse_comma_decimal(c) -> Column:
     return parse_plain_decimal(F.translate(_col(c), ",", "."))
 
 
+def iso_date_text(c, date_format: str = ISO_DATE) -> Column:
+    """Text that begins with a date in ``date_format``, with that date as YYYY-MM-DD; other text is NULL.
+
+    The format is made of ``yyyy``, ``MM`` and ``dd`` and what stands between
+    them, such as ``dd.MM.yyyy``. What follows the date is kept, so times and
+    fractions stay. Formats are never guessed.
+    """
+    c = _col(c)
+    if date_format == ISO_DATE:
+        return c
+    parts = re.split("(yyyy|MM|dd)", date_format)
+    if sorted(parts[1::2]) != ["MM", "dd", "yyyy"]:
+        raise ValueError(f"date format needs yyyy, MM and dd once each: {date_format!r}")
+    form = "".join(f"([0-9]{{{len(p)}}})" if k % 2 else re.escape(p) for k, p in enumerate(parts))
+    year, month, day = (parts[1::2].index(p) + 1 for p in ("yyyy", "MM", "dd"))
+    return F.when(c.rlike("^" + form), F.regexp_replace(c, "^" + form, f"${year}-${month}-${day}"))
+
+
 def parse_timestamp(c) -> Column:
     """Read 'YYYY-MM-DD[ HH:MM:SS[.f]]' as timestamp_ntz; a bare date is midnight.
 

@@ -115,3 +115,30 @@ def audit_location_codes(location_dim: DataFrame) -> DataFrame:
                | ~F.col("location_id").eqNullSafe(F.col("parsed_id"))
                | F.col("parsed_row").isNull() | F.col("parsed_id").isNull())
     return parsed.where(differs)
+
+
+#: What identifies a task in the staged rows and in the fact.
+TASK = ("collli_id", "product_id", "start_time", "finish_time")
+#: Why a staged task is missing from the fact, the first that holds for any of its rows.
+MISSING_REASONS = ("no_picker", "unknown_picker", "unknown_location", "unknown_date", "not_loaded")
+
+
+def audit_staging_against_fact(staged: DataFrame, fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Tasks that the staged rows and the fact loaded from them hold a different number of times, with the reason.
+
+    Both sides are counted together in one aggregate, so that NULL equals NULL
+    and a repeated task is never multiplied.
+    """
+    known = staged
+    for column, dim, natural in (("picker", "picker_dim", "picker"), ("location", "location_dim", "location"),
+                                 ("date", "date_dim", "full_date")):
+        names = dims[dim].select(F.col(natural).alias(column)).where(F.col(column).isNotNull()).distinct()
+        known = known.join(names.withColumn(f"_{column}", F.lit(True)), column, "left")
+    rank = (F.when(F.col("picker").isNull(), 0).when(F.col("_picker").isNull(), 1).when(F.col("_location").isNull(), 2)
+            .when(F.col("_date").isNull(), 3).otherwise(4))
+    both = known.select(*TASK, F.lit(1).alias("s"), F.lit(0).alias("f"), rank.alias("rank")).unionAll(
+        fact.select(*TASK, F.lit(0), F.lit(1), F.lit(None).cast("int")))
+    counted = both.groupBy(*TASK).agg(F.sum("s").alias("staged_rows"), F.sum("f").alias("fact_rows"), F.min("rank").alias("rank"))
+    reason = (F.when(F.col("staged_rows") > F.col("fact_rows"), F.element_at(F.array(*map(F.lit, MISSING_REASONS)), F.col("rank") + 1))
+              .when(F.col("staged_rows") > 0, "loaded_again").otherwise("not_staged"))
+    return counted.where("staged_rows != fact_rows").select(*TASK, "staged_rows", "fact_rows", reason.alias("reason"))

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from pickstar.functions.calendar import is_weekend, weekday_name
 from pickstar.functions.parsing import (
+    ISO_DATE,
+    iso_date_text,
     location_part,
     parse_comma_decimal,
     parse_int,
@@ -40,6 +42,11 @@ def parse_decimal_comma(df: DataFrame, col: str = "volume") -> DataFrame:
     return df.withColumn(col, parse_comma_decimal(col))
 
 
+def conform_dates(raw: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
+    """The raw log with ISO dates in its shift day and task times; text in another format than the given one is NULL."""
+    return raw.withColumns({c: iso_date_text(c, date_format) for c in ("calday", "start_time", "finish_time")})
+
+
 def coerce_numeric(df: DataFrame, col: str = "wm_vsola") -> DataFrame:
     """A plain decimal with no comma fix, so '1,5' is NULL."""
     return df.withColumn(col, parse_plain_decimal(col))

@@ -250,3 +250,50 @@ def kpi_row_monthly_trend(fact: DataFrame, location_dim: DataFrame, date_dim: Da
     """Stats per (warehouse row, year, month)."""
     df = with_dates(with_locations(fact, location_dim, "location_row"), date_dim, "year", "month")
     return grouped_stats(df, "location_row", "year", "month").orderBy("location_row", "year", "month")
+
+
+def kpi_slot_trend_change(fact: DataFrame, location_dim: DataFrame, date_dim: DataFrame, min_tasks: int = 50) -> DataFrame:
+    """Each slot's largest change of its rounded mean duration from one calendar month to the next.
+
+    Both months need ``min_tasks`` tasks; after a month without enough, nothing
+    is compared. Of equal changes the earliest counts. Largest change first.
+    """
+    joined = with_dates(with_locations(fact, location_dim, "location_row", "location_id"), date_dim, "full_date")
+    slot = ["location_row", "location_id"]
+    months = (joined.where(F.col("duration_sec").isNotNull())
+              .groupBy(*slot, F.trunc("full_date", "month").alias("month"))
+              .agg(rounded_mean("duration_sec").alias("avg_after_sec"), F.count(F.lit(1)).alias("tasks_after"))
+              .where(F.col("tasks_after") >= min_tasks))
+    by_month = Window.partitionBy(*slot).orderBy("month")
+    change = (F.col("avg_after_sec") - F.col("avg_before_sec")).cast("decimal(18,2)")
+    pairs = (months.withColumns({"avg_before_sec": F.lag("avg_after_sec").over(by_month), "tasks_before": F.lag("tasks_after").over(by_month),
+                                 "_before": F.lag("month").over(by_month)})
+             .where(F.add_months("_before", 1) == F.col("month")).withColumn("change_sec", change))
+    largest = Window.partitionBy(*slot).orderBy(F.abs("change_sec").desc(), "month")
+    return (pairs.withColumn("_place", F.row_number().over(largest)).where("_place = 1")
+            .select(*slot, "month", "avg_before_sec", "avg_after_sec", "change_sec", "tasks_before", "tasks_after")
+            .orderBy(F.abs("change_sec").desc(), *slot))
+
+
+def kpi_package_cycle_time(fact: DataFrame) -> DataFrame:
+    """Per day: how long packages that began then took from their first start to their last finish."""
+    packages = fact.where(F.col("collli_id").isNotNull()).groupBy("collli_id").agg(
+        F.min("start_time").alias("start"), F.max("finish_time").alias("finish"))
+    cycle = F.timestamp_diff("MICROSECOND", F.col("start"), F.col("finish")) / 1e6
+    return packages.select(F.to_date("start").alias("start_date"), cycle.alias("cycle")).groupBy("start_date").agg(
+        F.count(F.lit(1)).alias("packages"), F.min("cycle").alias("min_cycle_sec"), F.percentile("cycle", 0.5).alias("median_cycle_sec"),
+        F.percentile("cycle", 0.9).alias("p90_cycle_sec"), F.max("cycle").alias("max_cycle_sec"))
+
+
+def kpi_order_cycle_time(tasks: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per order: its lines, how many are picked, and the time from their first start to their last finish.
+
+    A line is picked by all tasks with its package and position. The tasks are
+    summed up by line first, so repeats and re-sent lines multiply nothing.
+    """
+    line = ["collli_id", "wm_tapos"]
+    picked = tasks.groupBy(*line).agg(F.min("start_time").alias("start"), F.max("finish_time").alias("finish"))
+    return (lines.select("order_id", *line).join(picked, line, "left").groupBy("order_id")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count("start").alias("picked_lines"),
+                 F.min("start").alias("first_start"), F.max("finish").alias("last_finish"))
+            .withColumn("cycle_sec", F.timestamp_diff("MICROSECOND", F.col("first_start"), F.col("last_finish")) / 1e6))

@@ -52,3 +52,16 @@ def fit_and_predict(train: DataFrame, score: DataFrame, label: str = "duration_s
     """Train on ``train`` and return (picking_id, predicted_duration_sec) for ``score``."""
     rows, pickers, overall = fit_duration_model(train, label)
     return predict_duration(score, rows, pickers, overall).select("picking_id", "predicted_duration_sec")
+
+
+def monthly_errors(train: DataFrame, score: DataFrame, label: str = "duration_sec", row: str = "location_row") -> DataFrame:
+    """Mean absolute error of the model on ``score`` per row and month of ``full_date``.
+
+    ``baseline_mae_sec`` is the error of the row's mean training duration,
+    NULL for rows without training tasks. Tasks without a duration are left out.
+    """
+    scored = predict_duration(score.where(F.col(label).isNotNull()), *fit_duration_model(train, label))
+    means = train.where(F.col(label).isNotNull()).groupBy(row).agg(F.avg(label).alias("usual"))
+    error = lambda guess: F.avg(F.abs(F.col(guess) - F.col(label)))
+    return (scored.join(means, row, "left").groupBy(row, F.trunc("full_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("tasks"), error("predicted_duration_sec").alias("mae_sec"), error("usual").alias("baseline_mae_sec")))

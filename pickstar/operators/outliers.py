@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickstar.operators.quantiles import exact_percentiles
+from pickstar.session import materialize
 
 
 def flag_slow_tasks(tasks: DataFrame, by=("location_row", "location_id"), value: str = "duration_sec",
@@ -20,6 +21,6 @@ def flag_slow_tasks(tasks: DataFrame, by=("location_row", "location_id"), value:
     q = exact_percentiles(tasks, by, value, {"q1": 0.25, "slot_q3": 0.75}).where(F.col("tasks") >= min_tasks)
     limits = q.select(*by, "slot_q3",
                       (F.col("slot_q3") + k * (F.col("slot_q3") - F.col("q1"))).alias("threshold"))
-    limits = limits.checkpoint(eager=True)
+    limits = materialize(limits, "slot-limits")
     joined = tasks.where(F.col(value).isNotNull()).join(limits, by)
     return joined.where(F.col(value) > F.col("threshold"))

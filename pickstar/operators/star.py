@@ -15,21 +15,25 @@ from pickstar.functions.calendar import iso_week, is_weekend, weekday_name
 from pickstar.operators.keys import dense_index
 
 
-def build_dim_date(staging: DataFrame) -> DataFrame:
-    """Distinct observed start dates with calendar fields and a dense ``date_key``.
+def calendar(staging: DataFrame) -> DataFrame:
+    """Distinct observed start dates with calendar fields.
 
     Missing days stay missing. ``week_number`` is the ISO week paired with the
     calendar year, so 2021-01-03 is year 2021, week 53.
     """
     dates = staging.where(F.col("date").isNotNull()).select(F.col("date").alias("full_date")).distinct()
-    dim = dates.select(
+    return dates.select(
         "full_date",
         F.year("full_date").alias("year"),
         F.month("full_date").alias("month"),
         iso_week("full_date").alias("week_number"),
         weekday_name("full_date").alias("weekday_name"),
     ).withColumn("is_weekend", is_weekend("weekday_name"))
-    return dense_index(dim, "date_key", ["full_date"], cast="int")
+
+
+def build_dim_date(staging: DataFrame) -> DataFrame:
+    """The observed start dates with a dense ``date_key``."""
+    return dense_index(calendar(staging), "date_key", ["full_date"], cast="int")
 
 
 def build_dim_picker(staging: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickstar.operators import effects, graph, model, outliers, quantiles, sampling
+from pickstar.operators import affinity, effects, graph, model, outliers, quantiles, repair, sampling, workload
 from pickstar.operators.kpis import with_dates, with_locations, with_pickers
 from pickstar.sources.tables import read_table
 
@@ -107,14 +107,45 @@ def picker_location_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.fit_two_way_effects(rows, "duration_sec", "picker_key", "location_row")
 
 
+def _located_tasks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The folder's tasks with date and place, before the prediction period and from it on."""
+    fact, locs, dates = (read_table(spark, data_dir, n) for n in ("pick_fact", "location_dim", "date_dim"))
+    places = repair.unambiguous(locs, "location_key")
+    tasks = with_locations(with_dates(fact, dates, "full_date"), places, "location_row", "location_id")
+    return tasks.where(F.col("full_date") < F.lit(PREDICTION_START)), tasks.where(F.col("full_date") >= F.lit(PREDICTION_START))
+
+
 def predict_pick_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the duration of tasks from the second half of 2024, trained on earlier tasks."""
+    return model.fit_and_predict(*_located_tasks(spark, data_dir))
+
+
+def predict_pick_duration_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute error of the duration model per warehouse row and month, beside that of the row's mean."""
+    return model.monthly_errors(*_located_tasks(spark, data_dir))
+
+
+PRODUCT_AFFINITY_SQL = """
+WITH held AS (SELECT DISTINCT collli_id, product_id FROM pick_fact WHERE collli_id IS NOT NULL AND product_id IS NOT NULL),
+     counts AS (SELECT product_id, count(*) AS n FROM held GROUP BY 1),
+     pairs AS (SELECT a.product_id AS a, b.product_id AS b, count(*) AS n
+               FROM held a JOIN held b ON a.collli_id = b.collli_id AND a.product_id < b.product_id GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT a AS product_a, b AS product_b, pairs.n AS packages_together, x.n AS packages_a, y.n AS packages_b,
+       pairs.n * (SELECT count(DISTINCT collli_id) FROM held) / (x.n * y.n) AS lift
+FROM pairs JOIN counts x ON x.product_id = a JOIN counts y ON y.product_id = b
+"""
+
+#: First day that the workload forecast covers.
+FORECAST_START = datetime.date(2024, 12, 1)
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that are often picked for the same package."""
+    return affinity.product_affinity(read_table(spark, data_dir, "pick_fact"))
+
+
+def forecast_daily_workload(spark: SparkSession, data_dir: str, start: datetime.date = FORECAST_START) -> DataFrame:
+    """Expected number of tasks per warehouse row and day from ``start`` on."""
     fact, locs, dates = (read_table(spark, data_dir, n) for n in ("pick_fact", "location_dim", "date_dim"))
-    unique_locs = (locs.groupBy("location_key").agg(F.count(F.lit(1)).alias("_n"),
-                                                    F.first("location_row").alias("location_row"),
-                                                    F.first("location_id").alias("location_id"))
-                   .where(F.col("_n") == 1).drop("_n"))
-    tasks = fact.join(dates.select("date_key", "full_date"), "date_key").join(unique_locs, "location_key")
-    train = tasks.where(F.col("full_date") < F.lit(PREDICTION_START))
-    score = tasks.where(F.col("full_date") >= F.lit(PREDICTION_START))
-    return model.fit_and_predict(train, score)
+    tasks = with_dates(with_locations(fact, locs, "location_row"), dates, "full_date")
+    return workload.forecast_workload(workload.daily_workload(tasks, locs, dates), start)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pickstar.operators import audits
+from pickstar.plans.staging import STAGED_ROWS_SQL, staged_tasks
 from pickstar.sources.tables import read_star, read_table
 
 AUDIT_PRIMARY_KEYS_SQL = " UNION ALL ".join(
@@ -108,3 +109,26 @@ def audit_date_dim_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_location_dim_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location rows whose stored row or slot disagrees with their code."""
     return audits.audit_location_codes(read_table(spark, data_dir, "location_dim"))
+
+
+AUDIT_STAGING_AGAINST_FACT_SQL = STAGED_ROWS_SQL + """
+, task AS (
+  SELECT collli_id, product_id, start_time, finish_time, 1 AS s, 0 AS f,
+         CASE WHEN picker IS NULL THEN 1 WHEN picker NOT IN (SELECT picker FROM picker_dim) THEN 2
+              WHEN location NOT IN (SELECT location FROM location_dim) THEN 3
+              WHEN date NOT IN (SELECT full_date FROM date_dim) THEN 4 ELSE 5 END AS place
+  FROM staged
+  UNION ALL SELECT collli_id, product_id, start_time, finish_time, 0, 1, NULL FROM log_fact
+)
+SELECT collli_id, product_id, start_time, finish_time, CAST(sum(s) AS BIGINT) AS staged_rows, CAST(sum(f) AS BIGINT) AS fact_rows,
+       CASE WHEN sum(s) > sum(f)
+            THEN ['no_picker', 'unknown_picker', 'unknown_location', 'unknown_date', 'not_loaded'][min(place)]
+            WHEN sum(s) > 0 THEN 'loaded_again' ELSE 'not_staged' END AS reason
+FROM task GROUP BY 1, 2, 3, 4 HAVING sum(s) != sum(f)
+"""
+
+
+def audit_staging_against_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks that the staged log and the fact loaded from it hold a different number of times, with the reason."""
+    dims = {name: read_table(spark, data_dir, name) for name in ("picker_dim", "location_dim", "date_dim")}
+    return audits.audit_staging_against_fact(staged_tasks(spark, data_dir), read_table(spark, data_dir, "log_fact"), dims)

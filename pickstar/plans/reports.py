@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickstar.operators import kpis
-from pickstar.sources.tables import read_table
+from pickstar.operators import cleaning, kpis, repair, sessions
+from pickstar.plans.staging import STAGED_ROWS_SQL
+from pickstar.sources.tables import read_raw_log, read_table
 
 
 def _mean(col: str = "duration_sec") -> str:
@@ -193,3 +194,95 @@ def kpi_volume_category_by_weekday(spark: SparkSession, data_dir: str) -> DataFr
 def kpi_row_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean duration per warehouse row and month."""
     return kpis.kpi_row_monthly_trend(*_star(spark, data_dir, "pick_fact", "location_dim", "date_dim"))
+
+
+KPI_SLOT_TREND_CHANGE_SQL = f"""
+WITH months AS (
+  SELECT l.location_row, l.location_id, CAST(date_trunc('month', d.full_date) AS DATE) AS month,
+         {_mean('f.duration_sec')} AS mean, count(*) AS tasks
+  FROM pick_fact f JOIN location_dim l ON f.location_key = l.location_key JOIN date_dim d ON f.date_key = d.date_key
+  WHERE f.duration_sec IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) >= 50
+)
+SELECT b.location_row, b.location_id, b.month, a.mean AS avg_before_sec, b.mean AS avg_after_sec,
+       CAST(b.mean - a.mean AS DECIMAL(18,2)) AS change_sec, a.tasks AS tasks_before, b.tasks AS tasks_after
+FROM months a JOIN months b ON a.location_row = b.location_row AND a.location_id = b.location_id
+  AND b.month = a.month + INTERVAL 1 MONTH
+QUALIFY row_number() OVER (PARTITION BY b.location_row, b.location_id ORDER BY abs(b.mean - a.mean) DESC, b.month) = 1
+"""
+
+KPI_PACKAGE_CYCLE_TIME_SQL = """
+WITH package AS (
+  SELECT min(start_time) AS start, date_diff('microsecond', min(start_time), max(finish_time)) / 1e6 AS cycle
+  FROM pick_fact WHERE collli_id IS NOT NULL GROUP BY collli_id
+)
+SELECT CAST(start AS DATE) AS start_date, count(*) AS packages, min(cycle) AS min_cycle_sec,
+       quantile_cont(cycle, 0.5) AS median_cycle_sec, quantile_cont(cycle, 0.9) AS p90_cycle_sec, max(cycle) AS max_cycle_sec
+FROM package GROUP BY 1
+"""
+
+KPI_ROW_TRANSITIONS_SQL = """
+WITH place AS (
+  SELECT location_key, min(location_row) AS location_row FROM location_dim GROUP BY 1 HAVING count(*) = 1
+), ordered AS (
+  SELECT location_row, start_time, finish_time, lead(location_row) OVER w AS to_row, lead(start_time) OVER w AS next_start
+  FROM pick_fact JOIN place USING (location_key) WHERE picker_key IS NOT NULL
+  WINDOW w AS (PARTITION BY picker_key ORDER BY start_time, picking_id)
+), moves AS (
+  SELECT *, date_diff('microsecond', finish_time, next_start) / 1e6 AS gap FROM ordered
+  WHERE next_start < start_time + INTERVAL 30 MINUTE AND next_start >= finish_time
+)
+SELECT location_row AS from_row, to_row, count(*) AS moves, quantile_cont(gap, 0.5) AS median_gap_sec, sum(gap) AS total_gap_sec
+FROM moves GROUP BY 1, 2
+"""
+
+KPI_PICKER_UTILIZATION_SQL = STAGED_ROWS_SQL + """
+, task AS (
+  SELECT picker, epoch_us(start_time) AS s, max(epoch_us(finish_time)) AS e FROM staged WHERE picker IS NOT NULL GROUP BY 1, 2
+), ordered AS (
+  SELECT *, coalesce(s - lag(s) OVER (PARTITION BY picker ORDER BY s) >= 1800000000, true) AS opens FROM task
+), numbered AS (
+  SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY picker ORDER BY s) AS session FROM ordered
+), added AS (
+  SELECT *, greatest(0, e - greatest(s, coalesce(max(e) OVER (PARTITION BY picker, session ORDER BY s
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), s))) AS busy
+  FROM numbered
+), length AS (SELECT picker, session, max(e) - min(s) AS length, sum(busy) AS busy FROM added GROUP BY 1, 2)
+SELECT picker, count(*) AS sessions, sum(length) / 1e6 AS session_sec, sum(busy) / 1e6 AS task_sec, sum(busy) / sum(length) AS utilization
+FROM length GROUP BY picker
+"""
+
+KPI_ORDER_CYCLE_TIME_SQL = STAGED_ROWS_SQL + """
+, task AS (
+  SELECT collli_id, wm_tapos, min(p_start) AS s, max(p_finish) AS e FROM kept WHERE wm_tapos IS NOT NULL GROUP BY 1, 2
+)
+SELECT order_id, count(*) AS lines, count(s) AS picked_lines, min(s) AS first_start, max(e) AS last_finish,
+       date_diff('microsecond', min(s), max(e)) / 1e6 AS cycle_sec
+FROM order_line o LEFT JOIN task t ON o.collli_id = t.collli_id AND o.wm_tapos = t.wm_tapos GROUP BY order_id
+"""
+
+
+def kpi_slot_trend_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slots whose mean duration changed most from one month to the next."""
+    fact, locations, dates = (read_table(spark, data_dir, n) for n in ("pick_fact", "location_dim", "date_dim"))
+    return kpis.kpi_slot_trend_change(fact, locations, dates)
+
+
+def kpi_package_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of package cycle times by the day on which the packages began."""
+    return kpis.kpi_package_cycle_time(read_table(spark, data_dir, "pick_fact"))
+
+
+def kpi_row_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time that pickers lose on the way from one warehouse row to the next."""
+    places = repair.unambiguous(read_table(spark, data_dir, "location_dim"), "location_key")
+    return sessions.row_transitions(kpis.with_locations(read_table(spark, data_dir, "pick_fact"), places, "location_row"))
+
+
+def kpi_picker_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each picker's session time that is spent inside tasks, from the raw log."""
+    return sessions.session_times(cleaning.kept_tasks(read_raw_log(spark, data_dir)))
+
+
+def kpi_order_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from first start to last finish of each order, and how many of its lines are picked."""
+    return kpis.kpi_order_cycle_time(cleaning.kept_tasks(read_raw_log(spark, data_dir)), read_table(spark, data_dir, "order_line"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickstar.operators import cleaning, profiling
-from pickstar.schemas import LOAD_REPORT_TABLE, RAW_COLUMNS, STAGING_SCHEMA, STAGING_TABLE
+from pickstar.schemas import DELIVERY_REPORT_TABLE, LOAD_REPORT_TABLE, RAW_COLUMNS, STAGING_SCHEMA, STAGING_TABLE
 from pickstar.session import materialize, scratch_path, work_root
 from pickstar.sources.catalog import create_layers, publish_tables, rebuild_table
 from pickstar.sources.csv import scan_clean_csv, scan_raw_csv, write_clean_csv
@@ -164,6 +166,11 @@ def staged_rows(spark: SparkSession, data_dir: str, strict: bool = True) -> Data
     return cleaning.clean_picking(raw_log(spark, data_dir), strict=strict)
 
 
+def staged_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows without their volumes, for jobs that need no medians: one scan and no shuffle."""
+    return raw_log(spark, data_dir).transform(cleaning.kept_tasks).transform(cleaning.derive_date)
+
+
 def materialized_staging(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
     """The staged rows computed once and stored as Parquet in the shared work folder.
 
@@ -305,3 +312,17 @@ def load_staging_database(spark: SparkSession, data_dir: str, url: str | None =
     load_table(staged_rows(spark, data_dir), table, mode=mode, url=url, properties=props)
     stored = read_db_table(spark, table, url, props)
     return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA.fields])
+
+
+def stage_deliveries(spark: SparkSession, deliveries: list[tuple[DataFrame, str]]) -> DataFrame:
+    """Stage several logs, each with its own date format, together into the staging table and return it.
+
+    Missing volumes take medians over all deliveries. ``staging.delivery_report``
+    gets the raw, kept and removed rows of each.
+    """
+    logs = [cleaning.conform_dates(raw, date_format) for raw, date_format in deliveries]
+    loaded, _ = run_staging(spark, reduce(DataFrame.unionByName, logs), scratch_path(spark, "clean_export"))
+    counts = [profiling.audit_row_removal(log).select(F.lit(k + 1).alias("delivery"), "raw_rows", "kept_rows", "removed_rows")
+              for k, log in enumerate(logs)]
+    rebuild_table(reduce(DataFrame.unionByName, counts), DELIVERY_REPORT_TABLE)
+    return loaded

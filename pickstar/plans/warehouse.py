@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickstar.operators import audits, cleaning, star
+from pickstar.operators import audits, cleaning, repair, star
 from pickstar.operators.keys import dense_index
 from pickstar.operators.kpis import kpi_row_hotspots
 from pickstar.plans.staging import STAGED_ROWS_SQL, materialized_staging, raw_log, staged_rows
@@ -119,6 +119,24 @@ UNION ALL SELECT 'dw.fact_picking', count(*) FROM fact
 LAYOUT_FACT_TABLE_SQL = "SELECT " + ", ".join(FACT_COLUMNS) + " FROM pick_fact"
 
 
+#: Names under which the parts of a repaired star are published.
+REPAIRED_TABLES = {"fact": "repaired_fact", "picker_dim": "repaired_picker_dim", "location_dim": "repaired_location_dim",
+                   "date_dim": "repaired_date_dim", "replaced_keys": "replaced_keys", "rejected": "rejected_facts"}
+
+
+REPAIR_PUBLISHED_STAR_SQL = """
+WITH place AS (SELECT * FROM location_dim WHERE location_key IN (SELECT location_key FROM location_dim GROUP BY 1 HAVING count(*) = 1)),
+p AS (SELECT picker_key AS k, min(picker_key) OVER (PARTITION BY picker) AS picker_key FROM picker_dim),
+l AS (SELECT location_key AS k, min(location_key) OVER (PARTITION BY location) AS location_key FROM place),
+d AS (SELECT date_key AS k, min(date_key) OVER (PARTITION BY full_date) AS date_key FROM date_dim)
+SELECT min(f.picking_id) AS picking_id, p.picker_key, l.location_key, d.date_key, f.duration_sec, f.volume, f.wm_vsola,
+       f.start_time, f.finish_time, f.product_id, f.collli_id
+FROM pick_fact f JOIN p ON f.picker_key = p.k JOIN l ON f.location_key = l.k JOIN d ON f.date_key = d.k
+WHERE f.duration_sec IS NOT NULL
+GROUP BY ALL
+"""
+
+
 class IntegrityError(RuntimeError):
     """The star breaks a key, uniqueness, not-null or reference rule."""
 
@@ -341,7 +359,8 @@ def new_fact_rows(fact: DataFrame, staged: DataFrame, pickers: DataFrame, locati
 
 def log_fingerprint(raw: DataFrame) -> str:
     """A name for a log by its rows: the same rows in any order or place have the same name."""
-    row = F.xxhash64(*raw.columns)
+    # Hashing skips NULLs, so where they stand is hashed as well.
+    row = F.xxhash64(*raw.columns, *[F.col(c).isNull() for c in raw.columns])
     count, mixed, total = raw.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(row.cast("decimal(20,0)"))).first()
     return hashlib.sha1(f"{count} {mixed} {total}".encode()).hexdigest()
 
@@ -372,3 +391,19 @@ def append_log(spark: SparkSession, data_dir: str, raw: DataFrame) -> dict[str,
 def append_log_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log's pickers and locations, then append its tasks to the published fact once."""
     return append_log(spark, data_dir, raw_log(spark, data_dir))["pick_fact"].select(*FACT_COLUMNS)
+
+
+def repair_published_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the folder's star, audit it and publish all its tables in one step; returns the repaired fact.
+
+    Rejected fact rows and replaced keys are published with it, as
+    ``dw.rejected_facts`` and ``dw.replaced_keys``.
+    """
+    create_layers(spark)
+    dims = {name: read_table(spark, data_dir, name) for name in repair.DIMENSIONS}
+    repaired = repair.repair_star(read_table(spark, data_dir, "pick_fact"), dims)
+    stored = {name: materialize(df, name) for name, df in repaired.items()}
+    check_star({FACT_TABLE: stored["fact"], DIM_DATE_TABLE: stored["date_dim"], DIM_PICKER_TABLE: stored["picker_dim"],
+                DIM_LOCATION_TABLE: stored["location_dim"]})
+    published = publish_tables(spark, {f"dw.{REPAIRED_TABLES[name]}": df for name, df in stored.items()})
+    return published["dw." + REPAIRED_TABLES["fact"]].select(*FACT_COLUMNS)

@@ -56,6 +56,7 @@ FACT_MEASURES = (
 # Published table names, by layer.
 STAGING_TABLE = "staging.clean_picking_data"
 LOAD_REPORT_TABLE = "staging.load_report"
+DELIVERY_REPORT_TABLE = "staging.delivery_report"
 DIM_DATE_TABLE = "dw.dim_date"
 DIM_PICKER_TABLE = "dw.dim_picker"
 DIM_LOCATION_TABLE = "dw.dim_location"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pickstar.plans import analytics, audits, reports
+from pickstar.plans import analytics, audits, reports, warehouse
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -17,7 +17,10 @@ CASES = [
     (audits, "audit_primary_keys"), (audits, "audit_unique_natural_keys"), (audits, "audit_fact_not_null"),
     (audits, "audit_foreign_keys"), (audits, "find_orphan_facts"), (audits, "find_repeated_fact_tasks"),
     (audits, "audit_date_dim_consistency"), (audits, "audit_location_dim_codes"),
-    (analytics, "picker_duration_percentiles"), (analytics, "flag_slow_tasks"),
+    (analytics, "picker_duration_percentiles"), (analytics, "flag_slow_tasks"), (analytics, "product_affinity"),
+    (reports, "kpi_slot_trend_change"), (reports, "kpi_package_cycle_time"), (reports, "kpi_row_transitions"),
+    (reports, "kpi_picker_utilization"), (reports, "kpi_order_cycle_time"), (audits, "audit_staging_against_fact"),
+    (warehouse, "repair_published_star"),
 ]
 
 
