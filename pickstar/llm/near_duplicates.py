@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pickstar.llm.exchange import RUN, bucket_count, exchange, merged_batches, pack, range_borders, run_batch, unpack
-from pickstar.llm.tables import read_table
+from pickstar.llm.tables import likely_matches, read_table
 from pickstar.llm.words import mix, shingles, text_slices
 from pickstar.operators.graph import connected_components
 from pickstar.session import frees_intermediates, materialize
@@ -353,8 +353,10 @@ def _possible_in_crowds(crowds: DataFrame, classes: DataFrame) -> DataFrame:
 def _compare(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (u, v) that connect the similar sets of each (cluster, block, part); ``owner`` is a document with the set's text."""
     members = materialize(members.select("owner", "set_id", "cluster", "block", "part", "component"), "cluster-members")
-    bundle = F.pmod(F.xxhash64("cluster", "block", "part"), F.lit(_bundles(docs.sparkSession, members.count())))
-    texts = members.join(docs.withColumnRenamed("doc_id", "owner"), "owner").withColumn("bundle", bundle).drop("owner")
+    count = members.count()
+    bundle = F.pmod(F.xxhash64("cluster", "block", "part"), F.lit(_bundles(docs.sparkSession, count)))
+    texts = likely_matches(docs.withColumnRenamed("doc_id", "owner"), "owner", members, count)
+    texts = members.join(texts, "owner").withColumn("bundle", bundle).drop("owner")
     return materialize(texts.groupBy("bundle").applyInArrow(_connect_clusters, "u long, v long"), "links")
 
 
