@@ -44,6 +44,8 @@ FIRMNESS = 1000.0
 BYTE_SHARE = 1e-6
 WORD_START = "▁"
 START = 256
+#: Bytes of text whose words are listed at one time; a listed word takes about ten times its own size.
+TEXT_AT_ONCE = 8 << 20
 #: Words up to this length are scored together, longer ones one by one.
 LONG_WORD, WORDS_AT_ONCE = 48, 20_000
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -89,10 +91,11 @@ class Lattice:
         with np.errstate(divide="ignore"):
             self.weight = np.log(share / share.sum(1, keepdims=True))
 
-    def _together(self, data: np.ndarray, start: np.ndarray, length: np.ndarray, group: np.ndarray, count: bool
-                  ) -> tuple[np.ndarray, np.ndarray | None]:
+    def _together(self, data: np.ndarray, start: np.ndarray, length: np.ndarray, group: np.ndarray,
+                  times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         order = np.argsort(-length, kind="stable")
         start, size, group = start[order], length[order] + 1, group[order]
+        count = times is not None
         longest = int(size[0])
         at = np.minimum(start[:, None] + np.arange(longest - 1), len(data) - 1)
         symbols = np.concatenate([np.full((len(start), 1), self.column[START]), self.column[data[at]]], axis=1)
@@ -122,11 +125,11 @@ class Lattice:
         if count:
             backward = np.full_like(forward, -np.inf)
             backward[np.arange(len(start)), size] = 0
-            used = np.zeros(self.weight.size)
+            used, times = np.zeros(self.weight.size), times[order]
             for first, end, rows, node, w in reversed(arcs):
                 path = w + backward[rows, end]
                 backward[rows, first] = np.logaddexp(backward[rows, first], path)
-                used += np.bincount(group[rows] * self.nodes + node, np.exp(forward[rows, first] + path - total[rows]),
+                used += np.bincount(group[rows] * self.nodes + node, times[rows] * np.exp(forward[rows, first] + path - total[rows]),
                                     minlength=len(used))
         found = np.empty(len(start))
         found[order] = total
@@ -149,14 +152,21 @@ class Lattice:
         """Log probability of each word in its group."""
         found = np.empty(len(start))
         for part in _alike(length):
-            found[part] = self._together(data, start[part], length[part], group[part], False)[0]
+            found[part] = self._together(data, start[part], length[part], group[part])[0]
         for k in np.flatnonzero(length > LONG_WORD).tolist():
             found[k] = self._alone(data[start[k]:start[k] + length[k]].tobytes(), int(group[k]))
         return found
 
-    def count(self, data: np.ndarray, start: np.ndarray, length: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """Expected number of times that each group's words use each subword; very long words say nothing about it."""
-        return sum((self._together(data, start[part], length[part], group[part], True)[1] for part in _alike(length)),
+    def count(self, data: np.ndarray, start: np.ndarray, length: np.ndarray, group: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Expected number of times that each group's words use each subword, if each word occurs so many ``times``.
+
+        Long words count in pieces of ``LONG_WORD`` bytes, which keeps the work in proportion to their length.
+        """
+        pieces = np.maximum(-(-length // LONG_WORD), 1)
+        word = np.repeat(np.arange(len(length)), pieces)
+        skipped = (np.arange(len(word)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * LONG_WORD
+        start, length, group, times = start[word] + skipped, np.minimum(length[word] - skipped, LONG_WORD), group[word], times[word]
+        return sum((self._together(data, start[part], length[part], group[part], times[part])[1] for part in _alike(length)),
                    np.zeros(self.weight.size))
 
 
@@ -199,10 +209,13 @@ def _words(table: pa.Table) -> Words:
     parts, texts, base, n = [], [], 0, table.num_rows
     for first, data, offsets in text_slices(table["text"]):
         start, end, row = find_words(data, offsets)
-        parts.append((hash_words(data, start, end), row + first, start + base, end - start))
+        small = np.int32 if base + len(data) < 1 << 31 else np.int64
+        parts.append((hash_words(data, start, end), (row + first).astype(np.int32), (start + base).astype(small),
+                      (end - start).astype(np.int32)))
         texts.append(_LOWER[data])
         base += len(data)
     word, row, start, length = (np.concatenate(x) for x in zip(*parts, strict=True))
+    parts.clear()
     order = np.lexsort((row, word))
     word, row = word[order], row[order]
     at = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (row[1:] != row[:-1]))[:len(word)])
@@ -223,7 +236,7 @@ def _words(table: pa.Table) -> Words:
 
 
 def fit_subwords(docs: DataFrame, vocabulary: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected use of each subword in the distinct words, and numbers of words and texts, of each group of training texts.
+    """Expected use of each subword in all words, and numbers of words and texts, of each group of training texts.
 
     ``docs`` has ``text`` and ``learn``. The sums are taken in Spark; their
     number is bounded by the vocabulary.
@@ -231,10 +244,11 @@ def fit_subwords(docs: DataFrame, vocabulary: bytes) -> tuple[np.ndarray, np.nda
     def use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = load_lattice(vocabulary)
         total = np.zeros((lattice.nodes + 2) * GROUPS)
-        for table in merged_batches(batches):
+        for table in merged_batches(batches, TEXT_AT_ONCE):
             if table.num_rows:
                 w = _words(table)
-                total += np.concatenate([lattice.count(w.data, w.start, w.length, w.group),
+                times = np.add.reduceat(w.often, w.first) if len(w.first) else w.first
+                total += np.concatenate([lattice.count(w.data, w.start, w.length, w.group, times),
                                          np.bincount(w.row_group[w.row], w.often, GROUPS),
                                          np.bincount(w.row_group, minlength=GROUPS)])
         some = np.flatnonzero(total > 1e-3)
@@ -285,7 +299,7 @@ def text_likelihood(docs: DataFrame, vocabulary: bytes, learn: Column) -> DataFr
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = load_lattice(vocabulary)
         lattice.fit(fitted.value)
-        for k, table in enumerate(merged_batches(batches)):
+        for k, table in enumerate(merged_batches(batches, TEXT_AT_ONCE)):
             if not table.num_rows:
                 continue
             task = TaskContext.get().partitionId()
