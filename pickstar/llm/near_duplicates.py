@@ -282,36 +282,34 @@ def _connect_crowds(table: pa.Table) -> pa.Table:
     return pa.table({"u": np.concatenate(u), "v": np.concatenate(v)})
 
 
-def connect_similar(shingle: np.ndarray, start: np.ndarray, label: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs of similar sets that connect all sets which similar pairs connect.
+def connect_similar(shingle: np.ndarray, start: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """The component of each set: equal numbers for all sets which similar pairs connect.
 
     Set i holds ``shingle[start[i]:start[i + 1]]`` and is already connected
     with those of the same ``label``. Each step compares one set with all
     others. Sets of the largest component need no step: whatever could link
     them to another component is itself outside and gets its own.
     """
-    size, found = np.diff(start), []
+    size = np.diff(start)
     known, at = np.unique(shingle, return_inverse=True)
     label = np.unique(label, return_inverse=True)[1]
     untested = np.ones(len(size), bool)
     while True:
         outside = np.flatnonzero(untested & (label != np.bincount(label).argmax()))
         if not len(outside):
-            return found
+            return label
         i = int(outside[0])
         untested[i] = False
         held = np.zeros(len(known), bool)
         held[at[start[i]:start[i + 1]]] = True
         shared = np.add.reduceat(held[at], start[:-1], dtype=np.int64)
-        near = np.flatnonzero((100 * shared >= SIMILAR * (size + size[i] - shared)) & (label != label[i]))
-        joined, first = np.unique(label[near], return_index=True)
-        found += [(i, j) for j in near[first].tolist()]
-        label[np.isin(label, joined)] = label[i]
+        near = 100 * shared >= SIMILAR * (size + size[i] - shared)
+        label[np.isin(label, label[near])] = label[i]
 
 
 def _connect_clusters(table: pa.Table) -> pa.Table:
-    """Links (u, v) between similar sets of the same cluster and block."""
-    u, v = [], []
+    """Each set (u) that is connected with others of its cluster and block, and one set (v) for its whole component."""
+    u, v = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for cluster in _groups(table, ["cluster", "block", "part"]):
         sets, label = cluster["set_id"].to_numpy(), cluster["component"].to_numpy()
         values, sizes, numbers = [], [], []
@@ -327,10 +325,11 @@ def _connect_clusters(table: pa.Table) -> pa.Table:
         shingle = np.concatenate(values)[np.repeat(right, size)]
         sets, label, size = sets[right], label[right], size[right]
         if len(sets) > 1:
-            for i, j in connect_similar(shingle, np.concatenate([[0], np.cumsum(size)]), label):
-                u.append(sets[i])
-                v.append(sets[j])
-    return pa.table({"u": np.array(u, np.int64), "v": np.array(v, np.int64)})
+            found = connect_similar(shingle, np.concatenate([[0], np.cumsum(size)]), label)
+            _, first, component, count = np.unique(found, return_index=True, return_inverse=True, return_counts=True)
+            u.append(sets[count[component] > 1])
+            v.append(sets[first[component]][count[component] > 1])
+    return pa.table({"u": np.concatenate(u), "v": np.concatenate(v)})
 
 
 def _bundles(spark: SparkSession, rows: int) -> int:
@@ -351,7 +350,7 @@ def _possible_in_crowds(crowds: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _compare(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links (u, v) that connect the similar sets of each (cluster, block, part); ``owner`` is a document with the set's text."""
+    """Sets (u) of each (cluster, block, part) with the set (v) that stands for their component; ``owner`` has a set's text."""
     members = materialize(members.select("owner", "set_id", "cluster", "block", "part", "component"), "cluster-members")
     count = members.count()
     bundle = F.pmod(F.xxhash64("cluster", "block", "part"), F.lit(_bundles(docs.sparkSession, count)))
@@ -369,8 +368,7 @@ def _similar_sets(possible: DataFrame, classes: DataFrame, docs: DataFrame) -> D
         "block": F.pmod(F.xxhash64("set_id"), "blocks"), "part": F.lit(0), "component": F.col("set_id")}), "clusters")
     divided, every_block = dealt.where("blocks > 1"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     if divided.isEmpty():
-        links = _compare(dealt, docs)
-        return connected_components(links).select(F.col("id").alias("set_id"), "component")
+        return _compare(dealt, docs).select(F.col("u").alias("set_id"), F.col("v").alias("component"))
     # A few sets go to all blocks of their cluster and join the groups of copies there.
     first = Window.partitionBy("cluster").orderBy(F.xxhash64("set_id", F.lit(1)))
     pivots = (divided.withColumn("place", F.row_number().over(first)).where(F.col("place") <= PIVOTS).drop("place")
