@@ -297,3 +297,26 @@ def kpi_order_cycle_time(tasks: DataFrame, lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), F.count("start").alias("picked_lines"),
                  F.min("start").alias("first_start"), F.max("finish").alias("last_finish"))
             .withColumn("cycle_sec", F.timestamp_diff("MICROSECOND", F.col("first_start"), F.col("last_finish")) / 1e6))
+
+
+def kpi_shift_cycle_time(tasks: DataFrame, lines: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Per work shift: its time span, how long its orders take within it, and how many go on in a later shift.
+
+    A task is worked in the shift of its order line. As above, the tasks are
+    summed up by line first. Lines without a known shift are left out.
+    """
+    line = ["collli_id", "wm_tapos"]
+    picked = tasks.groupBy(*line).agg(F.min("start_time").alias("start"), F.max("finish_time").alias("finish"))
+    orders = (lines.select("order_id", "shift_id", *line).join(picked, line).groupBy("shift_id", "order_id")
+              .agg(F.min("start").alias("start"), F.max("finish").alias("finish"))
+              .join(shifts.select("shift_id", "shift_date", "shift_name", "planned_start"), "shift_id")
+              .withColumn("last_shift", F.max("planned_start").over(Window.partitionBy("order_id"))))
+
+    def seconds(start, finish):
+        return F.timestamp_diff("MICROSECOND", start, finish) / 1e6
+
+    order_sec = seconds(F.col("start"), F.col("finish"))
+    return orders.groupBy("shift_id", "shift_date", "shift_name").agg(
+        seconds(F.min("start"), F.max("finish")).alias("shift_sec"), F.count(F.lit(1)).alias("orders"),
+        F.percentile(order_sec, 0.5).alias("median_order_sec"), F.percentile(order_sec, 0.9).alias("p90_order_sec"),
+        F.count_if(F.col("last_shift") > F.col("planned_start")).alias("handed_over"))

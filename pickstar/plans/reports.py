@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickstar.operators import cleaning, kpis, repair, sessions
+from pickstar.operators import cleaning, congestion, kpis, repair, sessions, slotting
 from pickstar.plans.staging import STAGED_ROWS_SQL
 from pickstar.sources.tables import read_raw_log, read_table
 
@@ -260,6 +260,52 @@ SELECT order_id, count(*) AS lines, count(s) AS picked_lines, min(s) AS first_st
 FROM order_line o LEFT JOIN task t ON o.collli_id = t.collli_id AND o.wm_tapos = t.wm_tapos GROUP BY order_id
 """
 
+KPI_SHIFT_CYCLE_TIME_SQL = STAGED_ROWS_SQL + """
+, task AS (
+  SELECT o.order_id, s.*, k.p_start AS s, k.p_finish AS e
+  FROM kept k JOIN order_line o ON k.collli_id = o.collli_id AND k.wm_tapos = o.wm_tapos JOIN shift_dim s ON o.shift_id = s.shift_id
+), part AS (
+  SELECT order_id, shift_id, shift_date, shift_name, planned_start, min(s) AS s, max(e) AS e,
+         date_diff('microsecond', min(s), max(e)) / 1e6 AS sec
+  FROM task GROUP BY 1, 2, 3, 4, 5
+)
+SELECT shift_id, shift_date, shift_name, date_diff('microsecond', min(s), max(e)) / 1e6 AS shift_sec, count(*) AS orders,
+       quantile_cont(sec, 0.5) AS median_order_sec, quantile_cont(sec, 0.9) AS p90_order_sec,
+       count_if(EXISTS (SELECT 1 FROM part later WHERE later.order_id = part.order_id AND later.planned_start > part.planned_start)) AS handed_over
+FROM part GROUP BY 1, 2, 3
+"""
+
+KPI_ROW_CONGESTION_SQL = f"""
+WITH place AS (
+  SELECT location_key, min(location_row) AS location_row FROM location_dim GROUP BY 1 HAVING count(*) = 1
+), task AS MATERIALIZED (
+  SELECT row_number() OVER () AS id, location_row, picker_key, duration_sec, start_time, finish_time
+  FROM pick_fact JOIN place USING (location_key) WHERE picker_key IS NOT NULL AND duration_sec IS NOT NULL
+), crowd AS (
+  SELECT t.id, count(DISTINCT o.picker_key) AS other_pickers
+  FROM task t JOIN task o ON t.location_row = o.location_row AND t.picker_key != o.picker_key
+    AND o.start_time <= t.start_time AND o.finish_time > t.start_time
+  GROUP BY 1
+)
+SELECT location_row, coalesce(other_pickers, 0) AS other_pickers, count(*) AS tasks, {_mean()} AS avg_duration_sec
+FROM task LEFT JOIN crowd USING (id) GROUP BY 1, 2
+"""
+
+PLAN_SLOT_ASSIGNMENT_SQL = f"""
+WITH task AS (
+  SELECT location_row, location_id, duration_sec, product_id FROM pick_fact JOIN location_dim USING (location_key)
+  WHERE duration_sec IS NOT NULL
+), slot AS (
+  SELECT row_number() OVER (ORDER BY sum(duration_sec) / count(*), location_row, location_id) AS slot_rank, location_row, location_id,
+         {_mean()} AS avg_duration_sec
+  FROM task GROUP BY location_row, location_id HAVING count(*) >= 50
+), product AS (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, product_id) AS slot_rank, product_id, count(*) AS product_tasks
+  FROM task WHERE product_id IS NOT NULL GROUP BY product_id
+)
+SELECT * FROM slot JOIN product USING (slot_rank)
+"""
+
 
 def kpi_slot_trend_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slots whose mean duration changed most from one month to the next."""
@@ -286,3 +332,21 @@ def kpi_picker_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_order_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time from first start to last finish of each order, and how many of its lines are picked."""
     return kpis.kpi_order_cycle_time(cleaning.kept_tasks(read_raw_log(spark, data_dir)), read_table(spark, data_dir, "order_line"))
+
+
+def kpi_shift_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long orders take within each work shift, and how many are handed over to a later one."""
+    return kpis.kpi_shift_cycle_time(cleaning.kept_tasks(read_raw_log(spark, data_dir)),
+                                     *_star(spark, data_dir, "order_line", "shift_dim"))
+
+
+def kpi_row_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean duration by how many other pickers are in the same warehouse row when a task starts."""
+    places = repair.unambiguous(read_table(spark, data_dir, "location_dim"), "location_key")
+    return congestion.row_congestion(kpis.with_locations(read_table(spark, data_dir, "pick_fact"), places, "location_row"))
+
+
+def plan_slot_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A slot for each of the most picked products: the more it is picked, the faster the slot."""
+    fact, locations = _star(spark, data_dir, "pick_fact", "location_dim")
+    return slotting.plan_slots(kpis.with_locations(fact, locations, "location_row", "location_id"))

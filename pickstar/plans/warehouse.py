@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickstar.operators import audits, cleaning, repair, star
+from pickstar.operators import audits, cleaning, repair, star, sync
 from pickstar.operators.keys import dense_index
 from pickstar.operators.kpis import kpi_row_hotspots
 from pickstar.plans.staging import STAGED_ROWS_SQL, materialized_staging, raw_log, staged_rows
@@ -136,6 +136,29 @@ WHERE f.duration_sec IS NOT NULL
 GROUP BY ALL
 """
 
+# The fact in line with staging; rows that have to be added have no id yet.
+SYNC_FACT_WITH_STAGING_SQL = STAGED_ROWS_SQL + """
+, loadable AS (
+  SELECT s.*, p.k AS picker_key, l.k AS location_key, d.k AS date_key FROM staged s
+  JOIN (SELECT picker, min(picker_key) AS k FROM picker_dim GROUP BY 1) p ON s.picker = p.picker
+  JOIN (SELECT location, min(location_key) AS k FROM location_dim GROUP BY 1) l ON s.location = l.location
+  JOIN (SELECT full_date, min(date_key) AS k FROM date_dim GROUP BY 1) d ON s.date = d.full_date
+), rows AS (
+  SELECT picking_id, picker_key, location_key, date_key, duration_sec, volume, wm_vsola, start_time, finish_time, product_id, collli_id,
+         NULL AS picker, NULL AS location, 0 AS staged FROM log_fact
+  UNION ALL
+  SELECT NULL, picker_key, location_key, date_key, duration_sec, volume, wm_vsola, start_time, finish_time, product_id, collli_id,
+         picker, location, 1 FROM loadable
+), ranked AS (
+  SELECT *, sum(staged) OVER task AS wanted, sum(1 - staged) OVER task AS held,
+         row_number() OVER (PARTITION BY collli_id, product_id, start_time, finish_time, staged ORDER BY picking_id, picker, location,
+                            volume NULLS LAST, wm_vsola NULLS LAST) AS place
+  FROM rows WINDOW task AS (PARTITION BY collli_id, product_id, start_time, finish_time)
+)
+SELECT picking_id, picker_key, location_key, date_key, duration_sec, volume, wm_vsola, start_time, finish_time, product_id, collli_id
+FROM ranked WHERE place <= CASE staged WHEN 0 THEN wanted ELSE wanted - held END
+"""
+
 
 class IntegrityError(RuntimeError):
     """The star breaks a key, uniqueness, not-null or reference rule."""
@@ -407,3 +430,17 @@ def repair_published_star(spark: SparkSession, data_dir: str) -> DataFrame:
                 DIM_LOCATION_TABLE: stored["location_dim"]})
     published = publish_tables(spark, {f"dw.{REPAIRED_TABLES[name]}": df for name, df in stored.items()})
     return published["dw." + REPAIRED_TABLES["fact"]].select(*FACT_COLUMNS)
+
+
+def sync_fact_with_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the fact loaded from the folder's log back in line with the staged rows; returns the corrected fact.
+
+    It is published as ``dw.synced_fact``, in one step with ``dw.sync_report``,
+    which says how many rows were added and removed.
+    """
+    create_layers(spark)
+    dims = {name: read_table(spark, data_dir, name) for name in repair.DIMENSIONS}
+    parts = sync.sync_fact(read_table(spark, data_dir, "log_fact"), staged_rows(spark, data_dir), dims)
+    report = spark.createDataFrame([(parts["added"].count(), parts["removed"].count())], "added_rows bigint, removed_rows bigint")
+    published = publish_tables(spark, {"dw.synced_fact": parts["kept"].unionAll(parts["added"]), "dw.sync_report": report})
+    return published["dw.synced_fact"].select(*FACT_COLUMNS)

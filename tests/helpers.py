@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("pick_log", "pick_fact", "picker_dim", "location_dim", "date_dim", "log_fact", "order_line")
+TABLES = ("pick_log", "pick_fact", "picker_dim", "location_dim", "date_dim", "log_fact", "order_line", "shift_dim")
 
 
 def duck(data_dir: str):

@@ -20,7 +20,8 @@ CASES = [
     (analytics, "picker_duration_percentiles"), (analytics, "flag_slow_tasks"), (analytics, "product_affinity"),
     (reports, "kpi_slot_trend_change"), (reports, "kpi_package_cycle_time"), (reports, "kpi_row_transitions"),
     (reports, "kpi_picker_utilization"), (reports, "kpi_order_cycle_time"), (audits, "audit_staging_against_fact"),
-    (warehouse, "repair_published_star"),
+    (warehouse, "repair_published_star"), (reports, "kpi_shift_cycle_time"), (reports, "kpi_row_congestion"),
+    (reports, "plan_slot_assignment"),
 ]
 
 
