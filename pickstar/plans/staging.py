@@ -255,13 +255,12 @@ def count_nonpositive_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_volume_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing volumes before and after the per-product median fill."""
-    raw = raw_log(spark, data_dir)
-    return profiling.audit_imputation(raw, cleaning.clean_picking(raw))
+    return profiling.audit_imputation(raw_log(spark, data_dir))
 
 
 def run_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post-load checks over the staged rows."""
-    return profiling.check_load(staged_rows(spark, data_dir))
+    """Post-load checks over the rows that staging keeps."""
+    return profiling.check_log(raw_log(spark, data_dir))
 
 
 def preview_staging(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -310,7 +309,7 @@ def load_staging_database(spark: SparkSession, data_dir: str, url: str | None =
         url = f"jdbc:derby:memory:{work_root(spark).split('/')[-1]}_staging;create=true"
         props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     load_table(staged_rows(spark, data_dir), table, mode=mode, url=url, properties=props)
-    stored = read_db_table(spark, table, url, props)
+    stored = read_db_table(spark, table, url, props, split_by="date")
     return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA.fields])
 
 

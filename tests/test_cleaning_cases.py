@@ -49,9 +49,12 @@ def test_counts(raw, staged):
     removal = profiling.audit_row_removal(raw).first()
     assert (removal.raw_rows, removal.kept_rows, removal.removed_rows) == (13, 9, 4)
     assert profiling.count_nonpositive(raw).first()[0] == 2
-    imp = profiling.audit_imputation(raw, staged).first()
+    imp = profiling.audit_imputation(raw).first()
     assert (imp.null_before, imp.null_after) == (3, 2)
+    assert staged.where("volume IS NULL").count() == 2
     checks = profiling.check_load(staged).first()
+    assert profiling.check_log(raw).first() == checks
+    assert profiling.check_log(raw.limit(0)).first() == profiling.check_load(staged.limit(0)).first()
     assert checks.invalid_duration_rows == 1
     assert checks.invalid_volume_rows == 2
 

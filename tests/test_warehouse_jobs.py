@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pickstar.plans import staging, streams, warehouse
 from pickstar.schemas import STAGING_COLUMNS
+from pickstar.sources.jdbc import read_db_table
 from pickstar.streaming import jobs
 from tests.helpers import rows_of
 
@@ -39,6 +40,8 @@ def test_database_overwrite_then_append(spark, sf_dir):
     assert once == rows_of(staging.staged_rows(spark, sf_dir))
     staging.load_staging_database(spark, sf_dir, url=url, table="staged", mode="append")
     twice = rows_of(spark.read.jdbc(url, "staged", properties=props).select(*STAGING_COLUMNS))
+    parts = read_db_table(spark, "staged", url, props, split_by="date", connections=4)
+    assert parts.rdd.getNumPartitions() == 4 and rows_of(parts.select(*STAGING_COLUMNS)) == twice
     assert twice == Counter({k: 2 * v for k, v in once.items()})
 
 
