@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -235,6 +236,16 @@ def _words(table: pa.Table) -> Words:
                  np.concatenate(texts), row_group)
 
 
+def _bounded_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in tables of about ``TEXT_AT_ONCE`` bytes of text; one batch may hold several times as much."""
+    for table in merged_batches(batches, TEXT_AT_ONCE):
+        size = pc.fill_null(pc.binary_length(table["text"]), 0).to_numpy().astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(size) // TEXT_AT_ONCE)) + 1
+        for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(size)]):
+            if first < last:
+                yield table.slice(first, last - first)
+
+
 def fit_subwords(docs: DataFrame, vocabulary: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Expected use of each subword in all words, and numbers of words and texts, of each group of training texts.
 
@@ -244,13 +255,12 @@ def fit_subwords(docs: DataFrame, vocabulary: bytes) -> tuple[np.ndarray, np.nda
     def use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = load_lattice(vocabulary)
         total = np.zeros((lattice.nodes + 2) * GROUPS)
-        for table in merged_batches(batches, TEXT_AT_ONCE):
-            if table.num_rows:
-                w = _words(table)
-                times = np.add.reduceat(w.often, w.first) if len(w.first) else w.first
-                total += np.concatenate([lattice.count(w.data, w.start, w.length, w.group, times),
-                                         np.bincount(w.row_group[w.row], w.often, GROUPS),
-                                         np.bincount(w.row_group, minlength=GROUPS)])
+        for table in _bounded_tables(batches):
+            w = _words(table)
+            times = np.add.reduceat(w.often, w.first) if len(w.first) else w.first
+            total += np.concatenate([lattice.count(w.data, w.start, w.length, w.group, times),
+                                     np.bincount(w.row_group[w.row], w.often, GROUPS),
+                                     np.bincount(w.row_group, minlength=GROUPS)])
         some = np.flatnonzero(total > 1e-3)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["cell", "value"])
 
@@ -299,9 +309,7 @@ def text_likelihood(docs: DataFrame, vocabulary: bytes, learn: Column) -> DataFr
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = load_lattice(vocabulary)
         lattice.fit(fitted.value)
-        for k, table in enumerate(merged_batches(batches, TEXT_AT_ONCE)):
-            if not table.num_rows:
-                continue
+        for k, table in enumerate(_bounded_tables(batches)):
             task = TaskContext.get().partitionId()
             number = np.array([task << 32 | k])
             w = _words(table)

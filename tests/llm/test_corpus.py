@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,14 @@ def test_likelihood(docs, none):
     assert {r.n_known for r in likelihood.text_likelihood(docs, vocabulary, F.lit(False)).collect()} == {0}
 
 
+def test_likelihood_in_bounded_tables():
+    texts = ["x" * 3_000_000, None, "", "y" * 20_000_000, "z"] + ["w" * 1_000_000] * 9
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array(x, pa.string())}) for x in (texts, [])]
+    tables = list(likelihood._bounded_tables(iter(batches)))
+    assert pa.concat_tables(tables)["text"].to_pylist() == texts
+    assert all(t.nbytes < likelihood.TEXT_AT_ONCE + 1000 or max(len(x or "") for x in t["text"].to_pylist()) == 20_000_000 for t in tables)
+
+
 def test_likelihood_spreads_documents(docs, monkeypatch):
     with open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb") as file:
         vocabulary = file.read()
