@@ -254,6 +254,7 @@ def fit_subwords(docs: DataFrame, vocabulary: bytes) -> tuple[np.ndarray, np.nda
     """
     def use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = load_lattice(vocabulary)
+        lattice.fit(np.zeros((GROUPS, lattice.nodes)))  # an earlier task of this process may have fitted it
         total = np.zeros((lattice.nodes + 2) * GROUPS)
         for table in _bounded_tables(batches):
             w = _words(table)
@@ -261,7 +262,7 @@ def fit_subwords(docs: DataFrame, vocabulary: bytes) -> tuple[np.ndarray, np.nda
             total += np.concatenate([lattice.count(w.data, w.start, w.length, w.group, times),
                                      np.bincount(w.row_group[w.row], w.often, GROUPS),
                                      np.bincount(w.row_group, minlength=GROUPS)])
-        some = np.flatnonzero(total > 1e-3)
+        some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["cell", "value"])
 
     sums = (docs.where("learn").select("text").mapInArrow(use, "cell long, value double")

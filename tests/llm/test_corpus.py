@@ -128,6 +128,19 @@ def test_likelihood(docs, none):
     assert {r.n_known for r in likelihood.text_likelihood(docs, vocabulary, F.lit(False)).collect()} == {0}
 
 
+def test_likelihood_ignores_how_rows_are_stored(docs):
+    with open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb") as file:
+        vocabulary = file.read()
+
+    def scores(parts):
+        scored = likelihood.text_likelihood(docs.repartition(parts), vocabulary, F.col("doc_id") % 3 != 0)
+        return sorted((r.doc_id or -1, r.n_tokens, r.n_known, r.score) for r in scored.collect())
+
+    one, many = scores(1), scores(20)
+    assert [r[:3] for r in one] == [r[:3] for r in many]
+    assert [r[3] for r in one] == pytest.approx([r[3] for r in many], rel=1e-4)
+
+
 def test_likelihood_in_bounded_tables():
     texts = ["x" * 3_000_000, None, "", "y" * 20_000_000, "z"] + ["w" * 1_000_000] * 9
     batches = [pa.RecordBatch.from_pydict({"text": pa.array(x, pa.string())}) for x in (texts, [])]
