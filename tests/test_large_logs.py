@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from pickstar.operators import cleaning
+from pickstar.operators import cleaning, profiling
 from pickstar.schemas import RAW_COLUMNS
 
 ROW = {"area": "A1", "warehouse": "W1", "calday": "2024-03-01", "picker": "P1", "location": "WH-01-002-1", "product_id": "A",
@@ -31,3 +31,10 @@ def test_medians_are_joined_without_sorting_the_log(spark, no_broadcast):
     volumes = Counter((r.product_id, None if r.volume is None else float(r.volume)) for r in staged.collect())
     assert volumes == Counter({("A", 0.01): 1, ("A", 0.03): 1, ("A", 0.02): 2, (None, None): 1, ("B", None): 1})
     assert "SortMergeJoin" not in staged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeats_are_grouped_after_their_hashes(spark):
+    raw = log_of(spark, {}, {}, {}, {"area": "X", "warehouse": None}, {"area": None, "warehouse": "X"}, {"picker": None}, {"picker": None})
+    repeated = profiling.find_repeated_rows(raw)
+    assert Counter((r.picker, r.copies) for r in repeated.collect()) == Counter({("P1", 3): 1, (None, 2): 1})
+    assert "LeftSemi" in repeated._jdf.queryExecution().executedPlan().toString()
