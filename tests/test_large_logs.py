@@ -1,11 +1,14 @@
 """Jobs over the raw log keep each task's memory and repeated work small; all rows below are made up for the test."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from pickstar.operators import cleaning, profiling
+from pickstar.plans import staging
 from pickstar.schemas import RAW_COLUMNS
+from pickstar.session import scratch_path, work_root
 
 ROW = {"area": "A1", "warehouse": "W1", "calday": "2024-03-01", "picker": "P1", "location": "WH-01-002-1", "product_id": "A",
        "collli_id": "C1", "wm_vltyp": "100", "volume": "0,010", "wm_vsola": "3", "start_time": "2024-03-01 08:00:00",
@@ -38,3 +41,13 @@ def test_repeats_are_grouped_after_their_hashes(spark):
     repeated = profiling.find_repeated_rows(raw)
     assert Counter((r.picker, r.copies) for r in repeated.collect()) == Counter({("P1", 3): 1, (None, 2): 1})
     assert "LeftSemi" in repeated._jdf.queryExecution().executedPlan().toString()
+
+
+def test_staged_rows_are_stored_once(spark):
+    def copies():
+        return len(list(Path(work_root(spark).removeprefix("file:")).glob("staged_rows-*")))
+
+    before = copies()
+    loaded, report = staging.run_staging(spark, log_of(spark, {}, {}, {"start_time": "bad"}), scratch_path(spark, "export"), "staging.stored_once")
+    assert (loaded.count(), report) == (2, {"raw_rows": 3, "kept_rows": 2, "removed_rows": 1})
+    assert copies() == before
