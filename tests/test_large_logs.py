@@ -51,3 +51,9 @@ def test_staged_rows_are_stored_once(spark):
     loaded, report = staging.run_staging(spark, log_of(spark, {}, {}, {"start_time": "bad"}), scratch_path(spark, "export"), "staging.stored_once")
     assert (loaded.count(), report) == (2, {"raw_rows": 3, "kept_rows": 2, "removed_rows": 1})
     assert copies() == before
+
+
+def test_times_are_parsed_once(spark):
+    tasks = cleaning.kept_tasks(log_of(spark, {}, {"finish_time": None})).select("start_time", "finish_time")
+    assert tasks.count() == 1
+    assert tasks._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= 3  # both times and the volume
