@@ -301,6 +301,19 @@ def test_classifiers(spark, docs, none, score, column):
     assert len({r.score for r in score(texts, labels.limit(0), F.lit(True)).collect()}) == 1
 
 
+def test_toxicity_learns_from_all_labels(spark):
+    """Made-up texts: one toxic word stands only in those toxic texts whose hashed ids come after 4,000 others."""
+    rng = random.Random(5)
+    ids = [r.id for r in spark.range(8800).orderBy(F.xxhash64("id")).collect()]
+    toxic, clean = ids[:4400], ids[4400:]
+    marked = [(i, prose(rng, 6) + (" gruesome" if n >= 4000 else " vile"), "en") for n, i in enumerate(toxic)]
+    texts = marked + [(i, prose(rng, 7), "en") for i in clean]
+    new = [(10_000 + i, prose(rng, 6) + (" gruesome" if i % 2 else ""), "en") for i in range(40)]
+    labels = spark.createDataFrame([(i, 1) for i in toxic] + [(i, 0) for i in clean], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(spark.createDataFrame(texts + new, "doc_id long, text string, lang string"), labels, F.lit(True))
+    assert np.mean([(r.score >= 0.5) == r.doc_id % 2 for r in found.where("doc_id >= 10000").collect()]) >= 0.95
+
+
 def test_pipeline(spark, docs, tmp_path):
     import corpus_pipeline
 
